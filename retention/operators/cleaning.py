@@ -9,6 +9,8 @@ in one task, and the per-customer pick of the latest (or earliest) row is a
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,10 +92,13 @@ def split_training_input(history: DataFrame) -> tuple[DataFrame, DataFrame, Data
     return kept, rejected, report
 
 
-def history_as_of(history: DataFrame, cut) -> DataFrame:
-    """Rows exported strictly before ``cut``, wherever they sit in the file;
-    the filter is pushed into the Parquet scan."""
-    return history.filter(F.col("extracted_at") < F.lit(cut).cast("timestamp"))
+def history_as_of(history: DataFrame, cut: datetime) -> DataFrame:
+    """Rows exported strictly before ``cut`` (an aware datetime), wherever
+    they sit in the file; the filter is pushed into the Parquet scan."""
+    if cut.tzinfo is None:
+        raise ValueError("the cut must carry a time zone")
+    micros = round(cut.timestamp() * 1_000_000)
+    return history.filter(F.col("extracted_at") < F.timestamp_micros(F.lit(micros)))
 
 
 def history_counts(history: DataFrame) -> DataFrame:
