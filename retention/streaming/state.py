@@ -1,0 +1,27 @@
+"""Per-key state functions that run inside executors' Python workers."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+# Ship this module's code with the task so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit a customer's earliest record the first time the customer is
+    seen; remember it so later deliveries, however late, emit nothing."""
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    frames = [b for b in batches if len(b)]
+    rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    first = rows.loc[[rows["ingested_at"].idxmin()]]
+    state.update((first["ingested_at"].iloc[0],))
+    yield first
