@@ -73,10 +73,16 @@ def quarantined_customers(history: DataFrame) -> DataFrame:
             .select("customer_id", "extracted_at", "reason", "n_rows"))
 
 
-def split_training_input(history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Clean rows, quarantined rows and a one-row count report, all from a
-    single per-customer aggregate (persist it when writing all three)."""
-    judged = _with_reason(latest_exports(history))
+def judged_customers(history: DataFrame) -> DataFrame:
+    """Every customer's latest export with its row counts and rejection
+    reason (NULL when usable): the one aggregation the training-input
+    outputs share."""
+    return _with_reason(latest_exports(history))
+
+
+def split_training_input(judged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clean rows, quarantined rows and a one-row count report from the
+    output of :func:`judged_customers` (persist it when using all three)."""
     kept = (judged.filter(F.col("reason").isNull())
             .withColumn("label", F.col("churn").cast("double"))
             .select(*CLEAN_COLUMNS))

@@ -31,7 +31,8 @@ def forest_classifier(num_trees: int = 30, max_depth: int = 10, max_bins: int =
     return RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth,
         maxBins=max_bins, minInstancesPerNode=min_instances_per_node, impurity="gini",
-        subsamplingRate=1.0, featureSubsetStrategy="sqrt", seed=seed)
+        subsamplingRate=1.0, featureSubsetStrategy="sqrt", seed=seed,
+        cacheNodeIds=True, maxMemoryInMB=512)
 
 
 def logistic_classifier(max_iter: int = 100, reg_param: float = 0.0,

@@ -4,7 +4,8 @@ whose results are bounded by the number of features, classes or segments."""
 
 from __future__ import annotations
 
-from itertools import combinations
+import math
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,28 +101,32 @@ def class_histogram(clean: DataFrame, features=HISTOGRAM_FEATURES, bins: int = H
 
 def correlation_long(df: DataFrame, variables) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns as
-    (feature_a, feature_b, corr), from one aggregation of sample
-    covariances and standard deviations.
-
-    corr is NULL when either variable is constant; the diagonal is 1
-    otherwise; each unordered pair is computed once so corr(a, b) equals
-    corr(b, a) exactly.
+    (feature_a, feature_b, corr).
+
+    Two aggregation passes over the data: the means, then sums of centred
+    cross-products.  Centring first keeps the sums numerically stable, and
+    plain sums keep the generated code small.  Both results are one row of
+    size bounded by the number of variables, so the matrix is assembled on
+    the driver.  corr is NULL when either variable is constant; the
+    diagonal is 1 otherwise; corr(a, b) equals corr(b, a) exactly.
     """
     variables = list(variables)
     cast = df.select(*[F.col(v).cast("double").alias(v) for v in variables])
-    aggs = [F.stddev_samp(v).alias(f"sd__{v}") for v in variables]
-    for a, b in combinations(variables, 2):
-        aggs.append(F.covar_samp(a, b).alias(f"cov__{a}__{b}"))
-    stats = cast.agg(*aggs)
-    entries = []
-    for a in variables:
-        for b in variables:
-            varying = (F.col(f"sd__{a}") > 0) & (F.col(f"sd__{b}") > 0)
-            if a == b:
-                value = F.when(varying, F.lit(1.0))
-            else:
-                x, y = (a, b) if variables.index(a) < variables.index(b) else (b, a)
-                value = F.when(varying, F.col(f"cov__{x}__{y}") / (F.col(f"sd__{x}") * F.col(f"sd__{y}")))
-            entries.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                                    value.cast("double").alias("corr")))
-    return stats.select(F.inline(F.array(*entries)))
+    means = cast.agg(*[F.avg(v).alias(v) for v in variables]).collect()[0].asDict()
+    centred = cast.select(*[(F.col(v) - F.lit(means[v] if means[v] is not None else 0.0)).alias(v)
+                            for v in variables])
+    pairs = list(combinations_with_replacement(range(len(variables)), 2))
+    sums = centred.agg(*[F.sum(F.col(variables[i]) * F.col(variables[j])).alias(f"s{i}_{j}")
+                         for i, j in pairs]).collect()[0]
+
+    def corr(i: int, j: int):
+        if i > j:
+            i, j = j, i
+        si, sj = sums[f"s{i}_{i}"], sums[f"s{j}_{j}"]
+        if not si or not sj or si <= 0 or sj <= 0:
+            return None
+        return 1.0 if i == j else float(sums[f"s{i}_{j}"] / math.sqrt(si * sj))
+
+    rows = [(variables[i], variables[j], corr(i, j))
+            for i in range(len(variables)) for j in range(len(variables))]
+    return df.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, corr double")

@@ -72,9 +72,14 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column
         F.coalesce(F.sum("__n").over(by_group.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("__before"),
         *([F.sum("__n").over(Window.partitionBy(*groups)).alias("__size")] if size_col else []))
-    offsets = offsets.checkpoint(eager=True)
-    if offsets.count() <= BROADCAST_OFFSET_ROWS:
-        offsets = F.broadcast(offsets)
+    # The offset table has at most (partitions + groups) rows.  When that is
+    # small it is fetched once and broadcast; otherwise it is materialised
+    # and joined with a shuffle.
+    head = offsets.limit(BROADCAST_OFFSET_ROWS + 1).collect()
+    if len(head) <= BROADCAST_OFFSET_ROWS:
+        offsets = F.broadcast(spark.createDataFrame(head, offsets.schema))
+    else:
+        offsets = offsets.checkpoint(eager=True)
 
     cond = F.col(_PART) == F.col("__opart")
     for i, g in enumerate(groups):

@@ -105,12 +105,14 @@ def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlations of features, category codes and the label over
     clean customers with both location and company."""
-    rows = clean_history(spark, tables_dir).filter(
-        F.col("location").isNotNull() & F.col("company").isNotNull())
+    variables = list(FEATURES) + ["location_code", "company_code", "churn"]
+    rows = (clean_history(spark, tables_dir)
+            .filter(F.col("location").isNotNull() & F.col("company").isNotNull())
+            .select(*FEATURES, "location", "company", "churn")
+            .checkpoint(eager=True))
     codes = features.index_categories(rows)
     coded = features.attach_codes(rows, codes, "location", "location_code")
     coded = features.attach_codes(coded, codes, "company", "company_code")
-    variables = list(FEATURES) + ["location_code", "company_code", "churn"]
     return profiling.correlation_long(coded, variables)
 
 

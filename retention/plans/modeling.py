@@ -13,6 +13,7 @@ import json
 import logging
 import time
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,11 +55,14 @@ def run_train_job(spark: SparkSession, tables_dir: str, output_dir: str,
     one, and returns in-sample scores (customer_id, label, score).
     """
     history = read_table(spark, tables_dir, "churn_history")
-    kept, rejected, report = cleaning.split_training_input(history)
-    clean = write_table(kept, f"{output_dir}/clean_training_set", "overwrite")
-    write_table(rejected, f"{output_dir}/quarantine", "overwrite")
-    counts = report.collect()[0].asDict()
-    log.info("training input: %s", counts)
+    judged = cleaning.judged_customers(history).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept, rejected, report = cleaning.split_training_input(judged)
+        clean = write_table(kept, f"{output_dir}/clean_training_set", "overwrite")
+        write_table(rejected, f"{output_dir}/quarantine", "overwrite")
+        log.info("training input: %s", report.collect()[0].asDict())
+    finally:
+        judged.unpersist()
 
     settings = dict(models.PRODUCTION_FOREST)
     if params_path:
