@@ -26,19 +26,28 @@ MISSING_FEATURE = "missing_feature"
 INVALID_LABEL = "invalid_label"
 
 
-def latest_exports(history: DataFrame) -> DataFrame:
-    """One row per customer: its latest export, the number of rows it has
-    (exact repeats included) and the number of distinct exports.
+def latest_exports(history: DataFrame, with_exports: bool = False) -> DataFrame:
+    """One row per customer: its latest export and ``n_rows``, the number
+    of rows it has (exact repeats included).
 
     Rows equal in (customer_id, extracted_at) are copies, so the struct
     maximum led by extracted_at is the latest export whatever the tie.
+    With ``with_exports`` it also counts distinct exports (``n_exports``):
+    copies are first collapsed per (customer_id, extracted_at), which
+    spreads a customer with very many exports over many tasks, and the
+    per-customer step is again partial on the map side.
     """
-    latest = F.max(F.struct("extracted_at", *ATTRIBUTES, "churn")).alias("latest")
-    per_customer = history.groupBy("customer_id").agg(
-        latest,
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("extracted_at").alias("n_exports"),
-    )
+    row = F.struct("extracted_at", *ATTRIBUTES, "churn")
+    if not with_exports:
+        per_customer = history.groupBy("customer_id").agg(
+            F.max(row).alias("latest"), F.count(F.lit(1)).alias("n_rows"))
+        return per_customer.select("customer_id", "latest.*", "n_rows")
+    exports = history.groupBy("customer_id", "extracted_at").agg(
+        F.max(row).alias("export"), F.count(F.lit(1)).alias("copies"))
+    per_customer = exports.groupBy("customer_id").agg(
+        F.max("export").alias("latest"),
+        F.sum("copies").cast("long").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_exports"))
     return per_customer.select("customer_id", "latest.*", "n_rows", "n_exports")
 
 
@@ -74,10 +83,10 @@ def quarantined_customers(history: DataFrame) -> DataFrame:
 
 
 def judged_customers(history: DataFrame) -> DataFrame:
-    """Every customer's latest export with its row counts and rejection
-    reason (NULL when usable): the one aggregation the training-input
+    """Every customer's latest export with its row and export counts and
+    rejection reason (NULL when usable): the aggregation the training-input
     outputs share."""
-    return _with_reason(latest_exports(history))
+    return _with_reason(latest_exports(history, with_exports=True))
 
 
 def split_training_input(judged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -114,7 +123,7 @@ def history_counts(history: DataFrame) -> DataFrame:
     those two columns are copies, so this equals whole-row distinctness
     while shuffling two columns instead of all of them.
     """
-    judged = _with_reason(latest_exports(history))
+    judged = _with_reason(latest_exports(history, with_exports=True))
     kept = F.col("reason").isNull()
     return judged.agg(
         F.sum("n_rows").cast("long").alias("total_rows"),

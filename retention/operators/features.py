@@ -64,8 +64,20 @@ def index_categories(df: DataFrame, columns=("location", "company")) -> DataFram
     return ranked.select("column", "value", "n", (F.col("__r") - F.lit(1)).cast("int").alias("code"))
 
 
+# Code tables up to this many values are broadcast to the join.
+BROADCAST_CODES = 1_000_000
+
+
 def attach_codes(df: DataFrame, codes: DataFrame, column: str, code_col: str) -> DataFrame:
-    """Join the frequency code of ``column`` onto ``df``."""
+    """Join the frequency code of ``column`` onto ``df``.
+
+    A column with a hot value (one company may hold a large share of rows)
+    would put all those rows in one task of a shuffle join, so a code table
+    of checked, bounded size is broadcast instead; a larger one (near-unique
+    values such as addresses, which have no hot value) is shuffle-joined.
+    """
     table = codes.filter(F.col("column") == column).select(
         F.col("value").alias(column), F.col("code").alias(code_col))
+    if table.limit(BROADCAST_CODES + 1).count() <= BROADCAST_CODES:
+        table = F.broadcast(table)
     return df.join(table, column, "left")
