@@ -153,3 +153,22 @@ def top_fraction(ranked: DataFrame, fraction, size_col: str = "n") -> DataFrame:
     decimal arithmetic (0.29 of 100 keeps 29)."""
     from retention.functions.columns import floor_fraction_of
     return ranked.filter(F.col("rank") <= floor_fraction_of(size_col, fraction))
+
+
+def calibration_by_decile(scored: DataFrame) -> DataFrame:
+    """Per model and risk decile (the rows ranked into it, riskiest first):
+    rows, mean score, observed churn rate and their gap.  A well calibrated
+    model has mean score close to the observed rate in every decile."""
+    ranked = rank_by_risk(scored, size_col="n")
+    per_decile = ranked.groupBy("model_name", _decile_of().alias("d")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("score").alias("mean_score"),
+        F.count_if(F.col("label") == 1).alias("churners"))
+    models = per_decile.select("model_name").distinct()
+    grid = models.select("model_name", F.explode(F.sequence(F.lit(1), F.lit(DECILES))).alias("d"))
+    filled = grid.join(per_decile, ["model_name", "d"], "left")
+    observed = safe_ratio(F.col("churners"), F.col("rows"))
+    return filled.select(
+        "model_name", (F.col("d") * F.lit(DECILES)).cast("int").alias("decile"),
+        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+        "mean_score", observed.alias("churn_rate"),
+        (F.col("mean_score") - observed).alias("gap"))

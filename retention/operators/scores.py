@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retention.functions.columns import churn_probability
+from retention.functions.columns import churn_probability, safe_ratio, utc_week_start
 
 LATEST_SCORE_COLUMNS = ("model_name", "customer_id", "score", "scored_at", "n_scores")
 
@@ -73,3 +73,23 @@ def backtest_set(score_log: DataFrame, outcomes: DataFrame) -> DataFrame:
     scores = latest_scores(score_log).select("model_name", "customer_id", "score")
     labels = current_outcomes(outcomes).select("customer_id", "label")
     return scores.join(labels, "customer_id").select("model_name", "customer_id", "score", "label")
+
+
+def score_drift_by_week(score_log: DataFrame, cutoff: float) -> DataFrame:
+    """Per model and UTC week of scoring (Monday start): scores written,
+    failed writes (no probability), and the mean, minimum and maximum
+    P(churn) and share above ``cutoff`` of the successful ones, to spot a
+    model whose scores shift between runs."""
+    score = churn_probability("probability")
+    rows = score_log.select("model_name", utc_week_start("scored_at").alias("week_start"),
+                            score.alias("score"))
+    return (rows.groupBy("model_name", "week_start")
+            .agg(F.count(F.lit(1)).alias("writes"),
+                 F.count_if(F.col("score").isNull()).alias("failed"),
+                 F.avg("score").alias("mean_score"),
+                 F.min("score").alias("min_score"),
+                 F.max("score").alias("max_score"),
+                 F.count_if(F.col("score") > F.lit(cutoff)).alias("__above"),
+                 F.count("score").alias("__scored"))
+            .withColumn("share_above_cutoff", safe_ratio(F.col("__above"), F.col("__scored")))
+            .drop("__above", "__scored"))

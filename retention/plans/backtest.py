@@ -178,3 +178,13 @@ def score_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_auc_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC area per model and account-manager segment."""
     return cohorts.model_auc_by_segment(backtest_rows(spark, tables_dir), arrivals(spark, tables_dir))
+
+
+def calibration_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score against observed churn rate per risk decile of each model."""
+    return deciles.calibration_by_decile(backtest_rows(spark, tables_dir))
+
+
+def score_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly volume and distribution of each model's logged scores."""
+    return scores.score_drift_by_week(score_log(spark, tables_dir), CONFIGURED_CUTOFF)

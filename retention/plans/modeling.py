@@ -26,7 +26,7 @@ from retention.operators.scores import current_outcomes
 from retention.plans.customers import arrivals, clean_history
 from retention.plans.jobs import write_table
 from retention.session import new_work_dir
-from retention.sources import read_table
+from retention.sources import files, read_table
 
 log = logging.getLogger(__name__)
 
@@ -142,14 +142,14 @@ def run_score_and_target_job(spark: SparkSession, tables_dir: str, model_dir: st
         *valid.columns, vector_to_array("features").alias("features"), prob.alias("probability"),
         F.get(prob, 1).alias("score"),
         F.when(F.get(prob, 1) > F.lit(cutoff), F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"))
-    predictions.write.mode(mode).orc(f"{output_dir}/predictions")
+    files.write_predictions(predictions, f"{output_dir}/predictions", mode)
     stored = spark.read.orc(f"{output_dir}/predictions")
     ranked = rank_by_risk(stored.select(F.lit("model").alias("model_name"), "customer_id", "name", "score"),
                           size_col="n")
     targets = top_fraction(ranked, fraction).select("rank", "customer_id", "name", "score")
     targets.write.mode(mode).parquet(f"{output_dir}/target_list")
     listed = spark.read.parquet(f"{output_dir}/target_list")
-    listed.orderBy("rank").select("name").write.mode(mode).csv(f"{output_dir}/targets", header=False)
+    files.write_target_names(listed, f"{output_dir}/targets", mode)
     return listed
 
 
