@@ -113,14 +113,48 @@ def confusion_matrix(scored: DataFrame, cutoff: float) -> DataFrame:
             .select("model_name", "tp", "fp", "fn", "tn"))
 
 
-def auc_exact(scored: DataFrame, group_cols: Sequence[str] = ("model_name",)) -> DataFrame:
-    """Exact ROC area per group with ties counted one half.
-
-    AUC = (R - P(P+1)/2) / (P (N - P)) where R sums the mid-ranks of the
-    positives (ascending score).  The sum is kept in exact decimal.  NULL
-    when a group has a single class.
+# Groups with at most this many distinct scores are accumulated with a
+# window over their distinct scores; larger ones use the distributed rank.
+AUC_WINDOW_SCORES = 1_000_000
+
+
+def auc_exact(scored: DataFrame, group_cols: Sequence[str] = ("model_name",),
+              window_limit: int = AUC_WINDOW_SCORES) -> DataFrame:
+    """Exact ROC area per group with ties counted one half: the share of
+    (churner, non-churner) pairs ordered correctly.  NULL when a group has
+    a single class.
+
+    Rows are first reduced to distinct scores per group (partial on the map
+    side, so a score shared by a third of the rows collapses early).  When
+    every group has at most ``window_limit`` distinct scores, the negatives
+    below each score come from a window over that bounded table.  Otherwise
+    the rows are ranked with the exact distributed rank and the area is the
+    Mann-Whitney statistic from mid-ranks, kept in exact decimal.
     """
     groups = list(group_cols)
+    distinct = scored.groupBy(*groups, "score").agg(
+        F.count_if(F.col("label") == 1).alias("__pos"),
+        F.count_if(F.col("label") == 0).alias("__neg")).checkpoint(eager=True)
+    widest = distinct.groupBy(*groups).count().agg(F.max("count")).collect()[0][0] or 0
+    if widest <= window_limit:
+        below = F.sum("__neg").over(Window.partitionBy(*groups).orderBy("score")
+                                    .rowsBetween(Window.unboundedPreceding, -1))
+        pairs = distinct.select(*groups, "__pos", "__neg",
+                                (F.col("__pos").cast("decimal(38,0)")
+                                 * (F.lit(2) * F.coalesce(below, F.lit(0)) + F.col("__neg"))
+                                 .cast("decimal(38,0)")).alias("__twice"))
+        per_group = pairs.groupBy(*groups).agg(
+            F.sum("__twice").cast("decimal(38,0)").alias("__twice"),
+            F.sum("__pos").cast("long").alias("churners"),
+            F.sum(F.col("__pos") + F.col("__neg")).cast("long").alias("n"))
+        p, n = F.col("churners"), F.col("n")
+        auc = F.when((p > 0) & (p < n), F.col("__twice").cast("double")
+                     / (F.lit(2.0) * p.cast("double") * (n - p).cast("double")))
+        return per_group.select(*groups, "n", "churners", auc.alias("auc"))
+    return _auc_from_ranks(scored, groups)
+
+
+def _auc_from_ranks(scored: DataFrame, groups: list[str]) -> DataFrame:
     ranked = rank_within(scored, groups, [F.col("score").asc(), F.col("customer_id").asc()],
                          rank_col="__r")
     ties = ranked.groupBy(*groups, "score").agg(

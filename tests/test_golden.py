@@ -82,3 +82,10 @@ def test_ranks_do_not_depend_on_partitioning(spark, scored):
                                      [F.col("score").desc(), F.col("customer_id")],
                                      num_partitions=parts)
         assert {r.customer_id: r["rank"] for r in ranked.collect()} == expected
+
+
+def test_auc_paths_agree(scored):
+    by_window = evaluation.auc_exact(scored).collect()[0].auc
+    by_rank = evaluation.auc_exact(scored, window_limit=0).collect()[0].auc
+    assert by_window == pytest.approx(91.5 / 112, abs=1e-12)
+    assert by_rank == pytest.approx(91.5 / 112, abs=1e-12)
