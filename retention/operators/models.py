@@ -56,8 +56,17 @@ def training_frame(clean: DataFrame, features=FEATURES) -> DataFrame:
 
 
 def fit_churn_model(clean: DataFrame, classifier, features=FEATURES) -> PipelineModel:
-    """Fit scaling and the classifier on clean labelled rows."""
-    return churn_pipeline(classifier, features).fit(training_frame(clean, features))
+    """Fit scaling and the classifier on clean labelled rows.
+
+    Tree training runs one task per input partition, and a small table read
+    from a few files arrives in fewer partitions than there are cores, so
+    such input is spread over the default parallelism first.
+    """
+    data = training_frame(clean, features)
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < cores:
+        data = data.repartition(cores)
+    return churn_pipeline(classifier, features).fit(data)
 
 
 def score_customers(model: PipelineModel, customers: DataFrame, cutoff: float = 0.5,
