@@ -29,7 +29,7 @@ from retention.session import ensure_checkpoint_dir
 
 # Above this many (partition, group) rows the offset table is joined with a
 # shuffle instead of being broadcast.
-BROADCAST_OFFSET_ROWS = 2_000_000
+BROADCAST_OFFSET_ROWS = 100_000
 
 _PART = "__part"
 _POS = "__pos"
