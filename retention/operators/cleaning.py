@@ -65,8 +65,8 @@ def clean_training_set(history: DataFrame) -> DataFrame:
     rejects the customer rather than falling back to an older export.
     Values are kept as delivered; ``label`` is churn as a double.
     """
-    judged = _with_reason(latest_exports(history))
-    return (judged.filter(F.col("reason").isNull())
+    assessed = _with_reason(latest_exports(history))
+    return (assessed.filter(F.col("reason").isNull())
             .withColumn("label", F.col("churn").cast("double"))
             .select(*CLEAN_COLUMNS))
 
@@ -77,27 +77,27 @@ def quarantined_customers(history: DataFrame) -> DataFrame:
     ``missing_feature`` wins over ``invalid_label``.  Together with
     :func:`clean_training_set` this covers every customer exactly once.
     """
-    judged = _with_reason(latest_exports(history))
-    return (judged.filter(F.col("reason").isNotNull())
+    assessed = _with_reason(latest_exports(history))
+    return (assessed.filter(F.col("reason").isNotNull())
             .select("customer_id", "extracted_at", "reason", "n_rows"))
 
 
-def judged_customers(history: DataFrame) -> DataFrame:
+def assessed_customers(history: DataFrame) -> DataFrame:
     """Every customer's latest export with its row and export counts and
     rejection reason (NULL when usable): the aggregation the training-input
     outputs share."""
     return _with_reason(latest_exports(history, with_exports=True))
 
 
-def split_training_input(judged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def split_training_input(assessed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Clean rows, quarantined rows and a one-row count report from the
-    output of :func:`judged_customers` (persist it when using all three)."""
-    kept = (judged.filter(F.col("reason").isNull())
+    output of :func:`assessed_customers` (persist it when using all three)."""
+    kept = (assessed.filter(F.col("reason").isNull())
             .withColumn("label", F.col("churn").cast("double"))
             .select(*CLEAN_COLUMNS))
-    rejected = (judged.filter(F.col("reason").isNotNull())
+    rejected = (assessed.filter(F.col("reason").isNotNull())
                 .select("customer_id", "extracted_at", "reason", "n_rows"))
-    report = judged.agg(
+    report = assessed.agg(
         F.sum("n_rows").cast("long").alias("rows_read"),
         (F.sum("n_rows") - F.sum("n_exports")).cast("long").alias("exact_repeats"),
         (F.sum("n_exports") - F.count(F.lit(1))).cast("long").alias("superseded_rows"),
@@ -123,9 +123,9 @@ def history_counts(history: DataFrame) -> DataFrame:
     those two columns are copies, so this equals whole-row distinctness
     while shuffling two columns instead of all of them.
     """
-    judged = _with_reason(latest_exports(history, with_exports=True))
+    assessed = _with_reason(latest_exports(history, with_exports=True))
     kept = F.col("reason").isNull()
-    return judged.agg(
+    return assessed.agg(
         F.sum("n_rows").cast("long").alias("total_rows"),
         F.sum("n_exports").cast("long").alias("distinct_rows"),
         F.count(F.lit(1)).alias("distinct_customers"),

@@ -262,7 +262,7 @@ def operating_point(sweep: DataFrame, cutoffs: DataFrame, anchor: str = ANCHOR_M
 def model_scorecard(sweep: DataFrame, cutoffs: DataFrame, aucs: DataFrame,
                     anchor: str = ANCHOR_MODEL) -> DataFrame:
     """Threshold, accuracy, precision, recall, F1 and AUC to two places, every
-    model judged at the anchor model's cutoff."""
+    model evaluated at the anchor model's cutoff."""
     rows = anchor_cutoff_rows(sweep, cutoffs, anchor).join(
         aucs.select("model_name", "auc"), "model_name", "left")
     return rows.select("model_name", *[round2(F.col(c)).alias(c) for c in

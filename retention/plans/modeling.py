@@ -55,14 +55,14 @@ def run_train_job(spark: SparkSession, tables_dir: str, output_dir: str,
     one, and returns in-sample scores (customer_id, label, score).
     """
     history = read_table(spark, tables_dir, "churn_history")
-    judged = cleaning.judged_customers(history).persist(StorageLevel.MEMORY_AND_DISK)
+    assessed = cleaning.assessed_customers(history).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        kept, rejected, report = cleaning.split_training_input(judged)
+        kept, rejected, report = cleaning.split_training_input(assessed)
         clean = write_table(kept, f"{output_dir}/clean_training_set", "overwrite")
         write_table(rejected, f"{output_dir}/quarantine", "overwrite")
         log.info("training input: %s", report.collect()[0].asDict())
     finally:
-        judged.unpersist()
+        assessed.unpersist()
 
     settings = dict(models.PRODUCTION_FOREST)
     if params_path:
