@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retention import TARGET_FRACTION
-from retention.functions.columns import safe_ratio, utc_date, utc_week_start, whole_seconds_between
+from retention.functions.columns import (
+    floor_fraction_of,
+    safe_ratio,
+    utc_date,
+    utc_week_start,
+    whole_seconds_between,
+)
 from retention.operators.deciles import top_fraction
 from retention.operators.evaluation import auc_exact
 from retention.operators.ranking import rank_by_risk
@@ -68,3 +74,30 @@ def daily_target_lists(scores: DataFrame, arrivals: DataFrame, model: str = "for
     joined = days.join(model_scores, "customer_id")
     ranked = top_fraction(rank_by_risk(joined, group_cols=["day"], size_col="n"), fraction)
     return ranked.select("day", "rank", "customer_id", "name", "score")
+
+
+def model_agreement(scores: DataFrame, arrivals: DataFrame, models=("forest_v3", "logit_v2"),
+                    fraction=TARGET_FRACTION) -> DataFrame:
+    """Per arrival week (Monday 00:00 UTC), how far two models' contact
+    lists overlap among customers scored by both: the customers each model
+    puts in its riskiest ``fraction`` (ranked over all its current scores),
+    those both do, and their Jaccard agreement."""
+    a, b = models
+    picked = scores.filter(F.col("model_name").isin(a, b)).select("model_name", "customer_id", "score")
+    ranked = rank_by_risk(picked, size_col="n")
+    top = F.col("rank") <= floor_fraction_of("n", fraction)
+    per_customer = ranked.groupBy("customer_id").agg(
+        F.count_if(F.col("model_name") == a).alias("__a"),
+        F.count_if(F.col("model_name") == b).alias("__b"),
+        F.count_if((F.col("model_name") == a) & top).alias("__ta"),
+        F.count_if((F.col("model_name") == b) & top).alias("__tb"))
+    both = per_customer.filter((F.col("__a") > 0) & (F.col("__b") > 0))
+    weeks = arrivals.select("customer_id", utc_week_start("arrived_at").alias("week_start"))
+    joined = weeks.join(both, "customer_id")
+    counts = joined.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("__ta") > 0).alias(f"targeted_{a}"),
+        F.count_if(F.col("__tb") > 0).alias(f"targeted_{b}"),
+        F.count_if((F.col("__ta") > 0) & (F.col("__tb") > 0)).alias("targeted_both"))
+    union = F.col(f"targeted_{a}") + F.col(f"targeted_{b}") - F.col("targeted_both")
+    return counts.withColumn("agreement", safe_ratio(F.col("targeted_both"), union))

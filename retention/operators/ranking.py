@@ -1,10 +1,11 @@
-"""Exact ranking within groups without funnelling a group into one task.
+"""Exact ranking within groups without funnelling a large group into one task.
 
 A window ``row_number() over (partition by model order by score)`` puts every
-row of a model into a single task.  Here the rows are range-partitioned on
-(group, order) instead, so one group may span many tasks, and each row's rank
-is its position inside its range partition plus the number of rows of its
-group in earlier partitions:
+row of a model into a single task.  That is used only when a count shows
+every group is small enough for one task.  Otherwise the rows are
+range-partitioned on (group, order), so one group may span many tasks, and
+each row's rank is its position inside its range partition plus the number
+of rows of its group in earlier partitions:
 
 1. ``repartitionByRange`` on the group and order columns, then sort within
    partitions;
@@ -31,23 +32,45 @@ from retention.session import ensure_checkpoint_dir
 # shuffle instead of being broadcast.
 BROADCAST_OFFSET_ROWS = 100_000
 
+# Groups of at most this many rows are ranked with a window per group: one
+# task then holds a bounded number of rows.  Larger groups use the
+# range-partitioned path.
+WINDOW_RANK_ROWS = 1_000_000
+
 _PART = "__part"
 _POS = "__pos"
 
 
 def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                 rank_col: str = "rank", size_col: str | None = None,
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None,
+                window_limit: int = WINDOW_RANK_ROWS) -> DataFrame:
     """Add the 1-based position of each row within its group under ``order``.
 
     ``order`` must be a total order within each group (end it with a unique
     key) for the ranks to be reproducible; they then do not depend on the
     number or contents of partitions.  ``size_col`` adds the group's row
     count.  Group keys may be NULL; NULL keys form their own group.
+
+    The group sizes are counted first (a partial aggregation); when the
+    largest group has at most ``window_limit`` rows a window per group ranks
+    them, otherwise the range-partitioned path below does.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     groups = list(group_cols)
+    largest = df.groupBy(*groups).count().agg(F.max("count")).collect()[0][0] or 0
+    if largest <= window_limit:
+        by_group = Window.partitionBy(*groups)
+        extra = [F.count(F.lit(1)).over(by_group).cast("long").alias(size_col)] if size_col else []
+        return df.select("*", F.row_number().over(by_group.orderBy(*order)).cast("long").alias(rank_col),
+                         *extra)
+    return _rank_by_ranges(df, groups, order, rank_col, size_col, num_partitions)
+
+
+def _rank_by_ranges(df: DataFrame, groups: list[str], order: Sequence[Column], rank_col: str,
+                    size_col: str | None, num_partitions: int | None) -> DataFrame:
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
@@ -88,8 +111,9 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column
 
 def rank_by_risk(scores: DataFrame, group_cols: Sequence[str] = ("model_name",),
                  score_col: str = "score", id_col: str = "customer_id",
-                 rank_col: str = "rank", size_col: str | None = None) -> DataFrame:
+                 rank_col: str = "rank", size_col: str | None = None,
+                 window_limit: int = WINDOW_RANK_ROWS) -> DataFrame:
     """Riskiest first: score descending, ties broken by id ascending."""
     return rank_within(scores, group_cols,
                        [F.col(score_col).desc_nulls_last(), F.col(id_col).asc()],
-                       rank_col=rank_col, size_col=size_col)
+                       rank_col=rank_col, size_col=size_col, window_limit=window_limit)

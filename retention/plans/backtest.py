@@ -188,3 +188,8 @@ def calibration_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly volume and distribution of each model's logged scores."""
     return scores.score_drift_by_week(score_log(spark, tables_dir), CONFIGURED_CUTOFF)
+
+
+def model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overlap of the two deployed models' contact lists per arrival week."""
+    return cohorts.model_agreement(current_scores(spark, tables_dir), arrivals(spark, tables_dir))

@@ -78,10 +78,11 @@ def test_top_half(scored):
 def test_ranks_do_not_depend_on_partitioning(spark, scored):
     expected = {r.customer_id: r["rank"] for r in ranking.rank_by_risk(scored).collect()}
     for parts in (1, 3, 7):
-        ranked = ranking.rank_within(scored.repartition(parts), ["model_name"],
-                                     [F.col("score").desc(), F.col("customer_id")],
-                                     num_partitions=parts)
-        assert {r.customer_id: r["rank"] for r in ranked.collect()} == expected
+        for limit in (0, 1000):
+            ranked = ranking.rank_within(scored.repartition(parts), ["model_name"],
+                                         [F.col("score").desc(), F.col("customer_id")],
+                                         num_partitions=parts, window_limit=limit)
+            assert {r.customer_id: r["rank"] for r in ranked.collect()} == expected
 
 
 def test_auc_paths_agree(scored):

@@ -60,3 +60,28 @@ def test_backtest_report_writes_its_tables(spark):
         assert spark.read.parquet(f"{out}/{table}").count() > 0
     with pytest.raises(Exception):
         jobs.run_backtest_report(spark, folder, out)
+
+
+def test_train_then_score_and_target(spark):
+    from retention.plans import modeling
+    from tests.conftest import data_dir
+
+    tables = data_dir("sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="train-"), "run")
+    scored = modeling.run_train_job(spark, tables, out)
+    assert scored.columns == ["customer_id", "label", "score"]
+    assert scored.filter("score < 0 or score > 1").count() == 0
+
+    target_dir = os.path.join(tempfile.mkdtemp(prefix="targets-"), "run")
+    targets = modeling.run_score_and_target_job(spark, tables, f"{out}/model", target_dir)
+    rows = targets.orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    assert all(a.score >= b.score for a, b in zip(rows, rows[1:]))
+    predictions = spark.read.orc(f"{target_dir}/predictions")
+    assert len(rows) == predictions.count() // 2
+    unlisted = predictions.join(targets.select("customer_id"), "customer_id", "left_anti")
+    assert unlisted.filter(unlisted.score > rows[-1].score).count() == 0
+    names = [r.value for r in spark.read.text(f"{target_dir}/targets").collect()]
+    assert len(names) == len(rows)
+    with pytest.raises(Exception):
+        modeling.run_score_and_target_job(spark, tables, f"{out}/model", target_dir)

@@ -3,6 +3,7 @@ paths, and no unpartitioned window over customer-level rows."""
 
 from __future__ import annotations
 
+from retention.operators import ranking
 from retention.plans import backtest, customers
 from tests.conftest import data_dir
 
@@ -30,8 +31,9 @@ def test_evaluation_runs_without_python_workers(spark):
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_ranking_has_no_single_task_window_over_rows(spark):
-    ranked = backtest.rank_by_risk(spark, data_dir("sf0.01"))
-    plan = ranked._jdf.queryExecution().executedPlan().toString()
+def test_large_groups_are_ranked_without_a_window(spark):
+    scores = backtest.latest_scores(spark, data_dir("sf0.01")).select("model_name", "customer_id", "score")
+    ranked = ranking.rank_by_risk(scores, window_limit=100)
+    plan = _plan(ranked)
     assert "SinglePartition" not in plan
     assert "Window" not in plan
