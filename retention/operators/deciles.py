@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from retention.functions.columns import round2, safe_ratio
 from retention.operators.ranking import rank_by_risk
+from retention.session import materialize
 
 DECILES = 10
 
@@ -39,7 +40,7 @@ def decile_tallies(scored: DataFrame, cutoff: float = 0.5) -> DataFrame:
         F.count_if(pred & pos).alias("tp"),
         F.count_if(pred & ~pos).alias("fp"),
         F.count_if(~pred & pos).alias("fn"))
-    per_decile = per_decile.checkpoint(eager=True)
+    per_decile = materialize(per_decile)
     totals = per_decile.groupBy("model_name").agg(
         F.max("n").alias("n"), F.sum("churners").cast("long").alias("p"),
         F.sum("predicted").cast("long").alias("predicted_total"))

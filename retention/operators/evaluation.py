@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from retention import ANCHOR_MODEL
 from retention.functions.columns import predicted_class, round2, safe_ratio
 from retention.operators.ranking import rank_within
+from retention.session import materialize
 
 SWEEP_STEPS = 10
 SWEEP_DENOMINATOR = 20
@@ -132,9 +133,9 @@ def auc_exact(scored: DataFrame, group_cols: Sequence[str] = ("model_name",),
     Mann-Whitney statistic from mid-ranks, kept in exact decimal.
     """
     groups = list(group_cols)
-    distinct = scored.groupBy(*groups, "score").agg(
+    distinct = materialize(scored.groupBy(*groups, "score").agg(
         F.count_if(F.col("label") == 1).alias("__pos"),
-        F.count_if(F.col("label") == 0).alias("__neg")).checkpoint(eager=True)
+        F.count_if(F.col("label") == 0).alias("__neg")))
     widest = distinct.groupBy(*groups).count().agg(F.max("count")).collect()[0][0] or 0
     if widest <= window_limit:
         below = F.sum("__neg").over(Window.partitionBy(*groups).orderBy("score")

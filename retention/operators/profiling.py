@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retention.functions.columns import safe_ratio
+from retention.session import materialize
 
 PROFILE_COLUMNS = ("customer_id", "age", "total_purchase", "account_manager", "years",
                    "num_sites", "churn")
@@ -79,7 +80,7 @@ def class_histogram(clean: DataFrame, features=HISTOGRAM_FEATURES, bins: int = H
     """
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x"))
                       for f in features])
-    long = clean.select("churn", F.inline(pairs))
+    long = materialize(clean.select("churn", F.inline(pairs)))
     ranges = long.groupBy("feature", "churn").agg(F.min("x").alias("lo0"), F.max("x").alias("hi0"))
     same = F.col("lo0") == F.col("hi0")
     ranges = ranges.select(
@@ -111,7 +112,7 @@ def correlation_long(df: DataFrame, variables) -> DataFrame:
     diagonal is 1 otherwise; corr(a, b) equals corr(b, a) exactly.
     """
     variables = list(variables)
-    cast = df.select(*[F.col(v).cast("double").alias(v) for v in variables])
+    cast = materialize(df.select(*[F.col(v).cast("double").alias(v) for v in variables]))
     means = cast.agg(*[F.avg(v).alias(v) for v in variables]).collect()[0].asDict()
     centred = cast.select(*[(F.col(v) - F.lit(means[v] if means[v] is not None else 0.0)).alias(v)
                             for v in variables])

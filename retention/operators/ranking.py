@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retention.session import ensure_checkpoint_dir
+from retention.session import ensure_checkpoint_dir, materialize
 
 # Above this many (partition, group) rows the offset table is joined with a
 # shuffle instead of being broadcast.
@@ -52,11 +52,12 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column
     number or contents of partitions.  ``size_col`` adds the group's row
     count.  Group keys may be NULL; NULL keys form their own group.
 
-    The group sizes are counted first (a partial aggregation); when the
-    largest group has at most ``window_limit`` rows a window per group ranks
-    them, otherwise the range-partitioned path below does.
+    The input is checkpointed first, so it is computed once however many
+    passes follow.  The group sizes are counted (a partial aggregation);
+    when the largest group has at most ``window_limit`` rows a window per
+    group ranks them, otherwise the range-partitioned path below does.
     """
-    spark = df.sparkSession
+    df = materialize(df)
     groups = list(group_cols)
     largest = df.groupBy(*groups).count().agg(F.max("count")).collect()[0][0] or 0
     if largest <= window_limit:
@@ -74,9 +75,8 @@ def _rank_by_ranges(df: DataFrame, groups: list[str], order: Sequence[Column], r
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
-    ranged = (df.repartitionByRange(num_partitions, *sort_keys)
-              .sortWithinPartitions(*sort_keys)
-              .checkpoint(eager=True))
+    ranged = materialize(df.repartitionByRange(num_partitions, *sort_keys)
+                         .sortWithinPartitions(*sort_keys))
     part = F.spark_partition_id()
     positioned = ranged.select(
         "*", part.alias(_PART),
@@ -98,7 +98,7 @@ def _rank_by_ranges(df: DataFrame, groups: list[str], order: Sequence[Column], r
     if len(head) <= BROADCAST_OFFSET_ROWS:
         offsets = F.broadcast(spark.createDataFrame(head, offsets.schema))
     else:
-        offsets = offsets.checkpoint(eager=True)
+        offsets = materialize(offsets)
 
     cond = F.col(_PART) == F.col("__opart")
     for i, g in enumerate(groups):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from retention import ANCHOR_MODEL, CONFIGURED_CUTOFF
 from retention.operators import cohorts, deciles, evaluation, ranking, scores, sketches
 from retention.plans.customers import arrivals
+from retention.session import materialize
 from retention.sources import read_table
 
 
@@ -91,7 +92,7 @@ def metric_by_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _sweep_and_cutoffs(spark: SparkSession, tables_dir: str):
     sweep = evaluation.threshold_sweep(backtest_rows(spark, tables_dir), keep_totals=True)
-    sweep = sweep.checkpoint(eager=True)
+    sweep = materialize(sweep)
     return sweep, evaluation.select_cutoff(sweep)
 
 

@@ -108,8 +108,7 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     variables = list(FEATURES) + ["location_code", "company_code", "churn"]
     rows = (clean_history(spark, tables_dir)
             .filter(F.col("location").isNotNull() & F.col("company").isNotNull())
-            .select(*FEATURES, "location", "company", "churn")
-            .checkpoint(eager=True))
+            .select(*FEATURES, "location", "company", "churn"))
     codes = features.index_categories(rows)
     coded = features.attach_codes(rows, codes, "location", "location_code")
     coded = features.attach_codes(coded, codes, "company", "company_code")

@@ -13,7 +13,7 @@ from retention import ANCHOR_MODEL
 from retention.functions.columns import safe_ratio
 from retention.operators import deciles, evaluation
 from retention.plans.backtest import backtest_rows
-from retention.session import new_work_dir
+from retention.session import materialize, new_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ def run_backtest_report(spark: SparkSession, tables_dir: str, output_dir: str,
     Stops with :class:`SingleClassError` before writing anything when a
     model's backtest has a single class.
     """
-    rows = backtest_rows(spark, tables_dir).checkpoint(eager=True)
+    rows = materialize(backtest_rows(spark, tables_dir))
     classes = rows.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("p"))
     single = [r.model_name for r in classes.filter((F.col("p") == 0) | (F.col("p") == F.col("n")))

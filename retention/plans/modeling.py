@@ -25,7 +25,7 @@ from retention.operators.ranking import rank_by_risk
 from retention.operators.scores import current_outcomes
 from retention.plans.customers import arrivals, clean_history
 from retention.plans.jobs import write_table
-from retention.session import new_work_dir
+from retention.session import materialize, new_work_dir
 from retention.sources import files, read_table
 
 log = logging.getLogger(__name__)
@@ -100,7 +100,7 @@ def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpenalised logistic regression on scaled features; in-sample P(churn)."""
-    clean = clean_history(spark, tables_dir).checkpoint(eager=True)
+    clean = materialize(clean_history(spark, tables_dir))
     model = models.fit_churn_model(clean, models.logistic_classifier())
     return models.score_customers(model, models.training_frame(clean)).select("customer_id", "score")
 
@@ -171,7 +171,7 @@ def run_model_selection(spark: SparkSession, tables_dir: str, output_dir: str,
     estimator: grid_id, cv_auc, in-sample auc, the forest's cutoff and
     whether it is the chosen algorithm (the forest).
     """
-    clean = clean_history(spark, tables_dir).checkpoint(eager=True)
+    clean = materialize(clean_history(spark, tables_dir))
     grid = read_table(spark, tables_dir, "param_grid").collect()
     results = {}
     for estimator in (tuning.LOGISTIC, tuning.FOREST):
@@ -194,7 +194,7 @@ def run_model_selection(spark: SparkSession, tables_dir: str, output_dir: str,
                                           "score", F.col("label").cast("int").alias("label")))
         i = res.best_index
         best_rows.append((estimator, res.grid_ids[i], res.mean_aucs[i]))
-    in_sample = scored_parts[0].unionByName(scored_parts[1]).checkpoint(eager=True)
+    in_sample = materialize(scored_parts[0].unionByName(scored_parts[1]))
     sweep = write_table(evaluation.threshold_sweep(in_sample, keep_totals=True),
                         f"{output_dir}/threshold_sweep", "overwrite")
     cutoffs = evaluation.select_cutoff(sweep)

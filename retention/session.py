@@ -27,6 +27,8 @@ def build_session(master: str | None = None, app_name: str = "retention",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Remove checkpoint files of DataFrames that are no longer referenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Streaming dedupe keeps one entry per customer; RocksDB holds such
         # state off the JVM heap and checkpoints it incrementally.
         "spark.sql.streaming.stateStore.providerClass":
@@ -44,25 +46,20 @@ def build_session(master: str | None = None, app_name: str = "retention",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir`` when it is set.  Only when it
-    is unset (local runs and tests) does it fall back to a folder inside the
-    SQL warehouse, which is shared storage on a cluster, and registers it as
-    the checkpoint folder.
+    Uses the folder the session already checkpoints to, else the cluster's
+    ``spark.checkpoint.dir``.  Only when neither is set (bare local runs)
+    does it fall back to a folder inside the SQL warehouse, which is shared
+    storage on a cluster, and registers it as the checkpoint folder.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir")
-    if configured:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
-        # setCheckpointDir appends an application-specific child folder.
-        return current.rstrip("/").rsplit("/", 1)[0]
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    root = f"{warehouse}/_checkpoints"
-    sc.setCheckpointDir(root)
-    return root
+        return current.rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir")
+    if not configured:
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -73,3 +70,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared checkpoint folder and return the
+    checkpointed DataFrame: the data is computed once, later passes read it
+    back, and lineage is cut so a lost executor does not recompute it."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
