@@ -108,3 +108,54 @@ def test_grid_search_laws(spark):
             assert auc == 0.5
     best = result.best_index
     assert result.mean_aucs[best] == max(result.mean_aucs)
+
+
+def test_grid_columns_map_to_estimator_parameters(spark):
+    from pyspark.sql import Row
+
+    rows = [Row(grid_id=1, estimator="logistic_regression", max_iter=50, reg_param=0.1,
+                elastic_net_param=None, threshold=0.3)]
+    maps = tuning._param_maps(models.logistic_classifier(), rows)
+    got = {p.name: v for p, v in maps[0].items()}
+    assert got == {"maxIter": 50, "regParam": 0.1, "threshold": 0.3}
+    with pytest.raises(ValueError):
+        tuning._param_maps(models.forest_classifier(), rows)
+
+
+def test_production_forest_ranks_new_customers(spark):
+    from retention.plans import modeling
+
+    scored = modeling.train_forest(spark, data_dir("sf0.01"))
+    assert scored.filter("score < 0 or score > 1").count() == 0
+    assert _auc(scored) >= 0.82
+
+
+def test_model_selection_publishes_consistent_results(spark):
+    from retention.plans import modeling
+
+    tables = data_dir("sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="selection-"), "run")
+    summary = {r.estimator: r for r in modeling.run_model_selection(spark, tables, out).collect()}
+    assert set(summary) == {"logistic_regression", "random_forest"}
+    raw = spark.read.parquet(f"{out}/cv_results_raw").collect()
+    assert len(raw) == 90
+    for estimator, row in summary.items():
+        best = max(r.mean_auc for r in raw if r.estimator == estimator)
+        assert row.cv_auc == best
+        assert row.grid_id == min(r.grid_id for r in raw if r.estimator == estimator and r.mean_auc == best)
+        assert row.chosen == (estimator == "random_forest")
+    cutoffs = {r.cutoff for r in summary.values()}
+    assert len(cutoffs) == 1
+    cutoff = cutoffs.pop()
+    assert cutoff is None or (0 <= cutoff <= 0.5 and round(cutoff * 20, 9) == int(round(cutoff * 20)))
+    params = spark.read.json(f"{out}/model_params.json").collect()[0]
+    grid = {r.grid_id: r for r in spark.read.parquet(f"{tables}/param_grid.parquet").collect()}
+    forest = grid[summary["random_forest"].grid_id]
+    assert (params.max_depth, params.num_trees, params.max_bins, params.min_instances_per_node) == (
+        forest.max_depth, forest.num_trees, forest.max_bins, forest.min_instances_per_node)
+    assert params.decile == 0.5 and params.threshold == cutoff
+    for estimator in summary:
+        assert models.load_model(f"{out}/{estimator}") is not None
+    trained = modeling.run_train_job(spark, tables, os.path.join(out, "retrain"),
+                                     params_path=f"{out}/model_params.json")
+    assert trained.count() > 0
