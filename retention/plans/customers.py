@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retention import FEATURES
 from retention.operators import cleaning, cohorts, features, profiling, scores, sketches
+from retention.session import materialize
 from retention.sources import read_table
 
 # Exports delivered on or after this moment are ignored by the as-of set.
@@ -106,10 +107,10 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlations of features, category codes and the label over
     clean customers with both location and company."""
     variables = list(FEATURES) + ["location_code", "company_code", "churn"]
-    rows = (clean_history(spark, tables_dir)
-            .filter(F.col("location").isNotNull() & F.col("company").isNotNull())
-            .select(*FEATURES, "location", "company", "churn"))
-    codes = features.index_categories(rows)
+    rows = materialize(clean_history(spark, tables_dir)
+                       .filter(F.col("location").isNotNull() & F.col("company").isNotNull())
+                       .select(*FEATURES, "location", "company", "churn"))
+    codes = materialize(features.index_categories(rows))
     coded = features.attach_codes(rows, codes, "location", "location_code")
     coded = features.attach_codes(coded, codes, "company", "company_code")
     return profiling.correlation_long(coded, variables)
