@@ -184,32 +184,52 @@ def auc_hard_label(scored: DataFrame, cutoff: float = 0.5) -> DataFrame:
                          ((tpr + tnr) / F.lit(2.0)).alias("auc"))
 
 
-def auc_binned(scored: DataFrame, num_bins: int = 1000) -> DataFrame:
-    """Approximate ROC area per model from a curve of at most ``num_bins``
-    points, using MLlib's binned binary-classification metrics.
+# Resolution of the score grid that bounds the per-model table of the binned
+# ROC area.
+AUC_GRID_CELLS = 1 << 20
 
-    The evaluator groups, sorts and bins scores on the executors; only one
-    number per model returns.  Models are few (deployed models), so one
-    evaluation per model is issued; n and churners are exact.
-    """
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    totals = scored.groupBy("model_name").agg(
+def auc_binned(scored: DataFrame, num_bins: int = 1000, cells: int = AUC_GRID_CELLS,
+               group_cols: Sequence[str] = ("model_name",)) -> DataFrame:
+    """Approximate ROC area per group from a curve of at most ``num_bins``
+    points, without sorting the rows.
+
+    1. per group: score range, N and P (one row per group, broadcast);
+    2. count positives and negatives per cell of a ``cells``-wide grid over
+       that range (partial aggregation; at most ``cells`` rows per group);
+    3. cumulative counts over the cells (a window over that bounded table)
+       cut them into ``num_bins`` bins of about N / num_bins rows each;
+    4. the area over the bins, pairs inside one bin counted one half.
+
+    A bin holds about N / num_bins rows, so at most that share of pairs is
+    approximated; n and churners are exact.
+    """
+    groups = list(group_cols)
+    bounds = scored.groupBy(*groups).agg(
+        F.min("score").alias("__lo"), F.max("score").alias("__hi"),
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("churners"))
-    models = [r.model_name for r in totals.select("model_name").collect()]
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
-                                              metricName="areaUnderROC", numBins=num_bins)
-    prepared = scored.select("model_name", "score", F.col("label").cast("double").alias("label"))
-    estimates = []
-    for model in models:
-        part = prepared.filter(F.col("model_name") == model)
-        estimates.append((model, float(evaluator.evaluate(part))))
-    spark = scored.sparkSession
-    est = spark.createDataFrame(estimates, "model_name string, auc_estimate double")
-    single_class = (F.col("churners") == 0) | (F.col("churners") == F.col("n"))
-    return (totals.join(F.broadcast(est), "model_name", "left")
-            .select("model_name", "n", "churners",
-                    F.when(~single_class, F.col("auc_estimate")).alias("auc")))
+    span = F.col("__hi") - F.col("__lo")
+    cell = F.when(span > 0, F.least(F.floor((F.col("score") - F.col("__lo")) / span * F.lit(cells)),
+                                    F.lit(cells - 1))).otherwise(F.lit(0)).cast("long")
+    per_cell = (scored.join(F.broadcast(bounds), groups)
+                .groupBy(*groups, cell.alias("__cell"), "n", "churners")
+                .agg(F.count_if(F.col("label") == 1).alias("__pos"),
+                     F.count_if(F.col("label") == 0).alias("__neg")))
+    before = F.coalesce(F.sum(F.col("__pos") + F.col("__neg")).over(
+        Window.partitionBy(*groups).orderBy("__cell").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    binned = (per_cell.withColumn("__bin", F.floor(before * F.lit(num_bins) / F.col("n")).cast("long"))
+              .groupBy(*groups, "__bin", "n", "churners")
+              .agg(F.sum("__pos").alias("__pos"), F.sum("__neg").alias("__neg")))
+    below = F.coalesce(F.sum("__neg").over(
+        Window.partitionBy(*groups).orderBy("__bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    pairs = binned.select(*groups, "n", "churners",
+                          (F.col("__pos").cast("double") * (below.cast("double") + F.col("__neg") / F.lit(2.0)))
+                          .alias("__pairs"))
+    per_group = pairs.groupBy(*groups, "n", "churners").agg(F.sum("__pairs").alias("__pairs"))
+    p, n = F.col("churners"), F.col("n")
+    auc = F.when((p > 0) & (p < n), F.col("__pairs") / (p.cast("double") * (n - p).cast("double")))
+    return per_group.select(*groups, n.cast("long").alias("n"), p.cast("long").alias("churners"),
+                            auc.alias("auc"))
 
 
 def select_cutoff(sweep: DataFrame, totals: DataFrame | None = None) -> DataFrame:
