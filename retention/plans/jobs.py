@@ -6,14 +6,18 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention import ANCHOR_MODEL
 from retention.functions.columns import safe_ratio
-from retention.operators import deciles, evaluation
+from retention.operators import cleaning, deciles, evaluation, scores
 from retention.plans.backtest import backtest_rows
 from retention.session import materialize, new_work_dir
+from retention.sources import read_table
+from retention.streaming.batches import write_batch
+from retention.streaming.jobs import current_score_table
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +35,53 @@ def write_table(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def run_prepare_training_input(spark: SparkSession, tables_dir: str, output_dir: str,
+                               mode: str = "error") -> DataFrame:
+    """Validate and deduplicate the labelled history.
+
+    Reads churn_history with its declared schema (no type inference), and
+    writes ``clean_training_set`` (one usable row per customer),
+    ``quarantine`` (customers whose latest export is unusable, with the
+    reason) and ``input_report`` (rows read, exact repeats, superseded rows,
+    kept and rejected customers), all from one per-customer aggregation.
+    Returns the report.
+    """
+    history = read_table(spark, tables_dir, "churn_history")
+    assessed = cleaning.assessed_customers(history).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept, rejected, report = cleaning.split_training_input(assessed)
+        write_table(kept, f"{output_dir}/clean_training_set", mode)
+        write_table(rejected, f"{output_dir}/quarantine", mode)
+        result = write_table(report, f"{output_dir}/input_report", mode)
+    finally:
+        assessed.unpersist()
+    log.info("training input: %s", result.collect()[0].asDict())
+    return result
+
+
+def run_ingest_new_customers(spark: SparkSession, tables_dir: str, output_dir: str,
+                             mode: str = "error") -> DataFrame:
+    """Collapse repeated and redelivered new-customer records into one row
+    per customer (with its validity flag) and write them as ``arrivals``."""
+    arrivals = cleaning.ingest_arrivals(read_table(spark, tables_dir, "new_customers"))
+    return write_table(arrivals, f"{output_dir}/arrivals", mode)
+
+
+def merge_score_batch(spark: SparkSession, table_path: str, score_rows: DataFrame,
+                      batch_id: int) -> DataFrame:
+    """Merge a batch of score-log rows into the current-score table at
+    ``table_path`` and return the table.
+
+    The batch is stored as its own partial (latest successful score and
+    count per key) under ``batch_id``; the table combines all partials by
+    maximum (scored_at, score) and sum of counts.  Merging batches in any
+    order gives the same table, an older score never replaces a newer one,
+    and merging the same batch id again changes nothing.
+    """
+    write_batch(scores.score_partials(score_rows), table_path, batch_id)
+    return current_score_table(spark, table_path)
+
+
 def run_backtest_report(spark: SparkSession, tables_dir: str, output_dir: str,
                         anchor: str = ANCHOR_MODEL, mode: str = "error") -> DataFrame:
     """Backtest the deployed models against observed outcomes.

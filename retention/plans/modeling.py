@@ -13,18 +13,17 @@ import json
 import logging
 import time
 
-from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention import CONFIGURED_CUTOFF, TARGET_FRACTION
-from retention.operators import cleaning, evaluation, models, tuning
+from retention.operators import evaluation, models, tuning
 from retention.operators.deciles import top_fraction
 from retention.operators.ranking import rank_by_risk
 from retention.operators.scores import current_outcomes
 from retention.plans.customers import arrivals, clean_history
-from retention.plans.jobs import write_table
+from retention.plans.jobs import run_prepare_training_input, write_table
 from retention.session import materialize, new_work_dir
 from retention.sources import files, read_table
 
@@ -48,21 +47,14 @@ def run_train_job(spark: SparkSession, tables_dir: str, output_dir: str,
                   params_path: str | None = None) -> DataFrame:
     """Fit the production churn model on the clean labelled history.
 
-    Reads churn_history with its declared schema, writes the clean set and
-    the quarantine with reasons, fits scaler and forest as one pipeline
+    Prepares the training input (clean set, quarantine with reasons and a
+    count report, see :func:`run_prepare_training_input`), fits scaler and forest as one pipeline
     (settings from ``params_path`` when given, else the production
     settings), saves it under ``output_dir/model`` overwriting an earlier
     one, and returns in-sample scores (customer_id, label, score).
     """
-    history = read_table(spark, tables_dir, "churn_history")
-    assessed = cleaning.assessed_customers(history).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept, rejected, report = cleaning.split_training_input(assessed)
-        clean = write_table(kept, f"{output_dir}/clean_training_set", "overwrite")
-        write_table(rejected, f"{output_dir}/quarantine", "overwrite")
-        log.info("training input: %s", report.collect()[0].asDict())
-    finally:
-        assessed.unpersist()
+    run_prepare_training_input(spark, tables_dir, output_dir, mode="overwrite")
+    clean = spark.read.parquet(f"{output_dir}/clean_training_set")
 
     settings = dict(models.PRODUCTION_FOREST)
     if params_path:

@@ -85,3 +85,35 @@ def test_train_then_score_and_target(spark):
     assert len(names) == len(rows)
     with pytest.raises(Exception):
         modeling.run_score_and_target_job(spark, tables, f"{out}/model", target_dir)
+
+
+def test_training_input_report_and_tables(spark):
+    from tests.conftest import data_dir
+
+    out = os.path.join(tempfile.mkdtemp(prefix="prepare-"), "run")
+    report = jobs.run_prepare_training_input(spark, data_dir("odd"), out).collect()[0]
+    clean = spark.read.parquet(f"{out}/clean_training_set")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert report.kept_customers == clean.count()
+    assert report.rejected_customers == quarantine.count()
+    history = spark.read.parquet(f"{data_dir('odd')}/churn_history.parquet")
+    assert report.rows_read == history.count()
+    assert report.rows_read - report.exact_repeats == history.distinct().count()
+    customers = history.select("customer_id").distinct().count()
+    assert report.kept_customers + report.rejected_customers == customers
+    assert report.rows_read - report.exact_repeats - report.superseded_rows == customers
+
+
+def test_score_merges_are_idempotent_and_order_free(spark):
+    from retention.operators import scores
+    from tests.conftest import data_dir
+
+    log = spark.read.parquet(f"{data_dir('odd')}/score_log.parquet")
+    want = sorted(tuple(r) for r in scores.latest_scores(log).collect())
+    first, second, third = log.randomSplit([0.3, 0.3, 0.4], seed=11)
+    table = os.path.join(tempfile.mkdtemp(prefix="scores-"), "current")
+    jobs.merge_score_batch(spark, table, third, 2)
+    jobs.merge_score_batch(spark, table, first, 0)
+    jobs.merge_score_batch(spark, table, first, 0)
+    got = jobs.merge_score_batch(spark, table, second, 1)
+    assert sorted(tuple(r) for r in got.select(*scores.LATEST_SCORE_COLUMNS).collect()) == want
