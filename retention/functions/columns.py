@@ -28,6 +28,12 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def percent(numerator: Column, denominator: Column) -> Column:
+    """100 x numerator / denominator in that order, as a double; NULL when
+    the denominator is 0."""
+    return F.try_divide(F.lit(100.0) * numerator.cast("double"), denominator.cast("double"))
+
+
 def round2(value: Column) -> Column:
     """Round half away from zero to two places on the value's shortest
     decimal form, so 2.675 becomes 2.68 and 0.125 becomes 0.13."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retention.functions.columns import round2, safe_ratio
+from retention.functions.columns import percent, round2, safe_ratio
 from retention.operators.ranking import rank_by_risk
 from retention.session import materialize
 
@@ -67,8 +67,7 @@ def decile_churn_rate(tallies: DataFrame) -> DataFrame:
     """Churn % per decile over the nominal decile size N / 10, rounded to two
     places, and the running sum of those rounded percentages (which can
     exceed 100)."""
-    pct = round2(F.lit(100.0) * F.try_divide(F.col("churners").cast("double"),
-                                             F.col("n").cast("double") / F.lit(10.0)))
+    pct = round2(percent(F.col("churners"), F.col("n").cast("double") / F.lit(10.0)))
     w = Window.partitionBy("model_name").orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)
     rated = tallies.select("model_name", "decile", pct.alias("churn_pct"), "cum_churners", "n", "p", "d")
     return rated.withColumn("churn_pct_running_sum", F.sum("churn_pct").over(w))
@@ -81,7 +80,7 @@ def random_baseline(tallies: DataFrame) -> DataFrame:
     return tallies.select(
         "model_name", "decile",
         (F.col("d") * F.col("p") / F.lit(10.0)).alias("expected_churners"),
-        round2(F.lit(100.0) * safe_ratio(F.col("p"), F.col("n"))).alias("churn_pct"),
+        round2(percent(F.col("p"), F.col("n"))).alias("churn_pct"),
         F.when(has_churners, (F.col("d") * F.lit(10)).cast("double")).alias("gain"),
         F.when(has_churners, F.lit(1.0)).alias("lift"))
 
@@ -91,7 +90,7 @@ def gain_lift(tallies: DataFrame) -> DataFrame:
     over random targeting, both rounded to two places; lift is computed
     from the rounded gain."""
     rates = decile_churn_rate(tallies)
-    gain = round2(F.lit(100.0) * safe_ratio(F.col("cum_churners"), F.col("p")))
+    gain = round2(percent(F.col("cum_churners"), F.col("p")))
     return rates.select(
         "model_name", "decile", "cum_churners", "churn_pct", "churn_pct_running_sum",
         gain.alias("gain"),
@@ -106,12 +105,12 @@ def decile_precision_recall(tallies: DataFrame) -> DataFrame:
     operand gives NULL."""
     precision = safe_ratio(F.col("cum_tp"), F.col("cum_tp") + F.col("cum_fp"))
     recall = safe_ratio(F.col("cum_tp"), F.col("cum_tp") + F.col("cum_fn"))
-    actual = F.lit(100.0) * safe_ratio(F.col("cum_churners"), F.col("p"))
+    actual = percent(F.col("cum_churners"), F.col("p"))
     return tallies.select(
         "model_name", "decile",
         (F.col("d") * F.col("n") / F.lit(10.0)).alias("customers"),
         actual.alias("actual_capture"),
-        (F.lit(100.0) * safe_ratio(F.col("cum_predicted"), F.col("predicted_total"))).alias("predicted_capture"),
+        percent(F.col("cum_predicted"), F.col("predicted_total")).alias("predicted_capture"),
         precision.alias("precision"),
         recall.alias("recall"),
         F.try_divide(F.lit(2.0) * precision * recall, precision + recall).alias("f1"),

@@ -10,7 +10,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retention.functions.columns import safe_ratio
+from retention.functions.columns import percent, safe_ratio
 from retention.session import materialize
 
 PROFILE_COLUMNS = ("customer_id", "age", "total_purchase", "account_manager", "years",
@@ -66,7 +66,7 @@ def segment_churn_rate(clean: DataFrame, segment: str = "account_manager") -> Da
     """Customers, churners and churn percentage (unrounded) per segment."""
     return (clean.groupBy(segment)
             .agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("churn") == 1).alias("churners"))
-            .withColumn("churn_pct", F.lit(100.0) * safe_ratio(F.col("churners"), F.col("customers"))))
+            .withColumn("churn_pct", percent(F.col("churners"), F.col("customers"))))
 
 
 def class_histogram(clean: DataFrame, features=HISTOGRAM_FEATURES, bins: int = HISTOGRAM_BINS) -> DataFrame:

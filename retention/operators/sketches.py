@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retention import FEATURES
-from retention.functions.columns import safe_ratio
+from retention.functions.columns import percent
 from retention.functions.text import loose_key_udf
 
 QUANTILE_ACCURACY = 10_000
@@ -57,7 +57,7 @@ def company_churn_rate(clean: DataFrame) -> DataFrame:
     return (_keyed_companies(per_company).groupBy("company_key")
             .agg(F.sum("customers").cast("long").alias("customers"),
                  F.sum("churners").cast("long").alias("churners"))
-            .withColumn("churn_pct", F.lit(100.0) * safe_ratio(F.col("churners"), F.col("customers"))))
+            .withColumn("churn_pct", percent(F.col("churners"), F.col("customers"))))
 
 
 def company_customers_approx(history: DataFrame, lg_config_k: int = 12) -> DataFrame:

@@ -99,6 +99,6 @@ WITH s AS (
 )
 SELECT a.model_name, u.n, u.churners, u.auc, a.threshold AS cutoff,
        a.accuracy, a.precision, a.recall, a.f1,
-       (SELECT CASE WHEN s.p > 0 THEN 100.0 * (s.cum_churners / CAST(s.p AS DOUBLE)) END FROM steps s WHERE s.model_name = a.model_name AND s.d = 1) AS gain_10,
-       (SELECT CASE WHEN s.p > 0 THEN 100.0 * (s.cum_churners / CAST(s.p AS DOUBLE)) END FROM steps s WHERE s.model_name = a.model_name AND s.d = 5) AS gain_50
+       (SELECT CASE WHEN s.p > 0 THEN CAST(100 * s.cum_churners AS DOUBLE) / s.p END FROM steps s WHERE s.model_name = a.model_name AND s.d = 1) AS gain_10,
+       (SELECT CASE WHEN s.p > 0 THEN CAST(100 * s.cum_churners AS DOUBLE) / s.p END FROM steps s WHERE s.model_name = a.model_name AND s.d = 5) AS gain_50
 FROM at_cut a JOIN auc u ON a.model_name = u.model_name

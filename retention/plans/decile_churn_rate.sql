@@ -44,14 +44,14 @@ WITH s AS (
   SELECT *, cum_churners - COALESCE(lag(cum_churners) OVER (PARTITION BY model_name ORDER BY d), 0) AS churners
   FROM tallies
 ), rates AS (
-  SELECT *, CAST(round(CAST(CAST(100.0 * churners / (n / 10.0) AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS churn_pct FROM steps
+  SELECT *, CAST(round(CAST(CAST(CAST(100 * churners AS DOUBLE) / (CAST(n AS DOUBLE) / 10) AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS churn_pct FROM steps
 ), rated AS (
   SELECT *, sum(churn_pct) OVER (PARTITION BY model_name ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS churn_pct_running_sum
   FROM rates
 ), gains AS (
   SELECT model_name, decile, cum_churners, churn_pct, churn_pct_running_sum,
-         CASE WHEN p > 0 THEN CAST(round(CAST(CAST(100.0 * cum_churners / p AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) END AS gain,
-         CASE WHEN p > 0 THEN CAST(round(CAST(CAST(CAST(round(CAST(CAST(100.0 * cum_churners / p AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) / (d * 10.0) AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) END AS lift,
+         CASE WHEN p > 0 THEN CAST(round(CAST(CAST(CAST(100 * cum_churners AS DOUBLE) / p AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) END AS gain,
+         CASE WHEN p > 0 THEN CAST(round(CAST(CAST(CAST(round(CAST(CAST(CAST(100 * cum_churners AS DOUBLE) / p AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) / (d * 10.0) AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) END AS lift,
          CAST(d * 10 AS DOUBLE) AS random_gain, 1.0 AS random_lift
   FROM rated
 )

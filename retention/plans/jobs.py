@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention import ANCHOR_MODEL
-from retention.functions.columns import safe_ratio
+from retention.functions.columns import percent
 from retention.operators import cleaning, deciles, evaluation, scores
 from retention.plans.backtest import backtest_rows
 from retention.session import materialize, new_work_dir
@@ -111,8 +111,8 @@ def run_backtest_report(spark: SparkSession, tables_dir: str, output_dir: str,
     at_cut = evaluation.anchor_cutoff_rows(sweep, cutoffs, anchor)
     aucs = evaluation.auc_exact(rows)
     capture = tallies.filter(F.col("d").isin(1, 5)).groupBy("model_name").agg(
-        F.max(F.when(F.col("d") == 1, F.lit(100.0) * safe_ratio(F.col("cum_churners"), F.col("p")))).alias("gain_10"),
-        F.max(F.when(F.col("d") == 5, F.lit(100.0) * safe_ratio(F.col("cum_churners"), F.col("p")))).alias("gain_50"))
+        F.max(F.when(F.col("d") == 1, percent(F.col("cum_churners"), F.col("p")))).alias("gain_10"),
+        F.max(F.when(F.col("d") == 5, percent(F.col("cum_churners"), F.col("p")))).alias("gain_50"))
     report = (aucs.join(at_cut.select("model_name", F.col("threshold").alias("cutoff"), "accuracy",
                                       "precision", "recall", "f1"), "model_name", "left")
               .join(capture, "model_name", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from retention.operators import deciles, evaluation, ranking
 
+# Made-up scores and labels chosen to exercise ties across decile boundaries.
 SCORES = [.95, .90, .85, .70, .70, .60, .50, .45, .40, .35, .30, .30, .25, .20, .15, .15,
           .10, .10, .05, .05, .02, .01, .00]
 LABELS = [1, 1, 0, 1, 0, 1, 0, 1, 0, 0, 1, 0, 0, 0, 1, 0, 0, 0, 0, 0, 0, 0, 0]
