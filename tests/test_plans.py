@@ -37,3 +37,16 @@ def test_large_groups_are_ranked_without_a_window(spark):
     plan = _plan(ranked)
     assert "SinglePartition" not in plan
     assert "Window" not in plan
+
+
+def test_as_of_cut_is_pushed_into_the_scan(spark):
+    plan = _plan(customers.training_set_as_of(spark, data_dir("sf0.01")))
+    pushed = [line for line in plan.split("\n") if "PushedFilters" in line]
+    assert any("LessThan(extracted_at" in line for line in pushed)
+
+
+def test_hot_keys_are_reduced_before_the_shuffle(spark):
+    plan = _plan(customers.company_churn_rate(spark, data_dir("sf0.01")))
+    # The per-company counts are partially aggregated before any exchange.
+    first_exchange = plan.find("Exchange")
+    assert first_exchange > 0 and "Aggregate" in plan[first_exchange:]
