@@ -48,10 +48,11 @@ def run_train_job(spark: SparkSession, tables_dir: str, output_dir: str,
     """Fit the production churn model on the clean labelled history.
 
     Prepares the training input (clean set, quarantine with reasons and a
-    count report, see :func:`run_prepare_training_input`), fits scaler and forest as one pipeline
-    (settings from ``params_path`` when given, else the production
-    settings), saves it under ``output_dir/model`` overwriting an earlier
-    one, and returns in-sample scores (customer_id, label, score).
+    count report, see :func:`run_prepare_training_input`), fits scaler and
+    forest as one pipeline (settings from the ``params_path`` file written
+    by model selection when given, else the production settings), saves it
+    under ``output_dir/model`` overwriting an earlier one, and returns
+    in-sample scores (customer_id, label, score).
     """
     run_prepare_training_input(spark, tables_dir, output_dir, mode="overwrite")
     clean = spark.read.parquet(f"{output_dir}/clean_training_set")
@@ -157,7 +158,8 @@ def run_model_selection(spark: SparkSession, tables_dir: str, output_dir: str,
                         parallelism: int = 4, anchor: str = tuning.FOREST) -> DataFrame:
     """Tune both estimators over param_grid, choose the cutoff and publish.
 
-    Writes ``cv_results`` (one row per grid point), both refitted models,
+    Writes ``cv_results`` (one row per grid point, mean AUC to two places)
+    and ``cv_results_raw`` (unrounded), both refitted models,
     ``model_params.json`` beside the forest, and the in-sample
     ``threshold_sweep`` and ``scorecard`` of the refits; returns one row per
     estimator: grid_id, cv_auc, in-sample auc, the forest's cutoff and
@@ -175,6 +177,7 @@ def run_model_selection(spark: SparkSession, tables_dir: str, output_dir: str,
                for gid, auc in zip(res.grid_ids, res.mean_aucs)]
     cv = spark.createDataFrame(cv_rows, "grid_id bigint, estimator string, mean_auc double")
     write_table(cv, f"{output_dir}/cv_results_raw", "overwrite")
+    write_table(cv.withColumn("mean_auc", F.round("mean_auc", 2)), f"{output_dir}/cv_results", "overwrite")
 
     scored_parts = []
     best_rows = []
@@ -235,8 +238,7 @@ def cross_validate_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cv_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean three-fold AUC of every grid point, rounded to two places."""
-    raw = spark.read.parquet(f"{selection_dir(spark, tables_dir)}/cv_results_raw")
-    return raw.select("grid_id", "estimator", F.round("mean_auc", 2).alias("mean_auc"))
+    return spark.read.parquet(f"{selection_dir(spark, tables_dir)}/cv_results")
 
 
 def best_model_params(spark: SparkSession, tables_dir: str) -> DataFrame:
