@@ -33,6 +33,21 @@ def cohort_churn_by_arrival_week(arrivals: DataFrame, outcomes: DataFrame) -> Da
             .withColumn("churn_rate", safe_ratio(F.col("churners"), F.col("with_outcome"))))
 
 
+def churn_by_segment_and_week(arrivals: DataFrame, outcomes: DataFrame,
+                              segment: str = "account_manager") -> DataFrame:
+    """Observed churn of new customers per segment value and arrival week
+    (Monday 00:00 UTC): arrivals, those with a current outcome, churners and
+    the churn rate among those with an outcome.  A NULL segment value is its
+    own group."""
+    joined = arrivals.select("customer_id", segment, utc_week_start("arrived_at").alias("week_start")) \
+        .join(outcomes.select("customer_id", "label"), "customer_id", "left")
+    return (joined.groupBy(segment, "week_start")
+            .agg(F.count(F.lit(1)).alias("arrivals"),
+                 F.count("label").alias("with_outcome"),
+                 F.count_if(F.col("label") == 1).alias("churners"))
+            .withColumn("churn_rate", safe_ratio(F.col("churners"), F.col("with_outcome"))))
+
+
 def arrival_lateness(new_customers: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per UTC ingestion day: records, records ingested more than
     ``late_after`` seconds after arrival, and the largest lag in whole

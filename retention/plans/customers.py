@@ -156,3 +156,9 @@ def cohort_churn_by_arrival_week(spark: SparkSession, tables_dir: str) -> DataFr
     """Observed churn rate per arrival week."""
     outcomes = scores.current_outcomes(read_table(spark, tables_dir, "churn_outcomes"))
     return cohorts.cohort_churn_by_arrival_week(arrivals(spark, tables_dir), outcomes)
+
+
+def churn_by_segment_and_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed churn rate per account-manager segment and arrival week."""
+    outcomes = scores.current_outcomes(read_table(spark, tables_dir, "churn_outcomes"))
+    return cohorts.churn_by_segment_and_week(arrivals(spark, tables_dir), outcomes)
