@@ -3,8 +3,10 @@
 Counts at every threshold come from one aggregation pass with a pair of
 ``count_if`` per threshold, partial on the map side; only the small per-model
 tables that result (thresholds x models) go through windows.  The exact ROC
-area is the Mann-Whitney statistic computed from the exact distributed rank,
-so no model's rows have to meet in one task.
+area accumulates over distinct scores (a table whose size is checked before
+a window runs over it) or, for models with very many distinct scores, uses
+mid-ranks from the exact distributed rank, so no model's rows have to meet
+in one task.  The binned area never sorts rows at all.
 """
 
 from __future__ import annotations
