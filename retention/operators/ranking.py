@@ -72,11 +72,13 @@ def _rank_by_ranges(df: DataFrame, groups: list[str], order: Sequence[Column], r
                     size_col: str | None, num_partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
-    ranged = materialize(df.repartitionByRange(num_partitions, *sort_keys)
-                         .sortWithinPartitions(*sort_keys))
+    # Without an explicit count, adaptive execution sizes the range
+    # partitions from the data; it only merges adjacent ranges, so the
+    # partitions stay in (group, order) order.
+    ranged = (df.repartitionByRange(num_partitions, *sort_keys) if num_partitions
+              else df.repartitionByRange(*sort_keys))
+    ranged = materialize(ranged.sortWithinPartitions(*sort_keys))
     part = F.spark_partition_id()
     positioned = ranged.select(
         "*", part.alias(_PART),

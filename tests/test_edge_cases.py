@@ -89,3 +89,29 @@ def test_correlation_of_constant_column_is_null(spark):
     assert got[("a", "a")] == 1.0
     assert got[("b", "b")] is None and got[("a", "b")] is None
     assert got[("a", "c")] == got[("c", "a")]
+
+
+def test_distributed_rank_with_a_hot_group_matches_brute_force(spark):
+    import random
+    from collections import defaultdict
+
+    # Made-up scores: group m0 holds over a third of the rows, scores tie often.
+    rng = random.Random(3)
+    rows = [("m%d" % (i % 3 if i % 7 else 0), i, round(rng.random(), 2)) for i in range(20000)]
+    df = spark.createDataFrame(rows, SCORED.replace(", label int", ""))
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4k")
+    try:
+        got = ranking.rank_by_risk(df, size_col="n", window_limit=0).collect()
+    finally:
+        spark.conf.set(key, before)
+    by_group = defaultdict(list)
+    for model, cid, score in rows:
+        by_group[model].append((-score, cid))
+    want = {}
+    for model, keys in by_group.items():
+        for r, (_, cid) in enumerate(sorted(keys)):
+            want[(model, cid)] = (r + 1, len(keys))
+    assert len(got) == len(rows)
+    assert all(want[(r.model_name, r.customer_id)] == (r["rank"], r.n) for r in got)
