@@ -30,6 +30,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--params", help="parameter file written by select (train)")
     parser.add_argument("--overwrite", action="store_true", help="replace existing outputs")
     args = parser.parse_args(argv)
+    if args.job == "score" and not args.model:
+        parser.error("score needs --model")
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = build_session(app_name=f"retention-{args.job}")
@@ -39,8 +41,6 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "train":
         result = modeling.run_train_job(spark, args.tables, args.output, params_path=args.params)
     elif args.job == "score":
-        if not args.model:
-            parser.error("score needs --model")
         result = modeling.run_score_and_target_job(spark, args.tables, args.model, args.output, mode=mode)
     elif args.job == "select":
         result = modeling.run_model_selection(spark, args.tables, args.output)
