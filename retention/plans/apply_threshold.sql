@@ -21,4 +21,4 @@ WITH s AS (
   SELECT l.model_name, l.customer_id, l.score, o.label
   FROM latest_scores l JOIN outcome o ON l.customer_id = o.customer_id
 )
-SELECT model_name, customer_id, score, label, CASE WHEN score > 0.15 THEN 1.0 ELSE 0.0 END AS prediction FROM bt
+SELECT model_name, customer_id, score, label, CAST(CASE WHEN score > 0.15 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS prediction FROM bt

@@ -52,7 +52,7 @@ WITH s AS (
   SELECT model_name, decile, cum_churners, churn_pct, churn_pct_running_sum,
          CASE WHEN p > 0 THEN CAST(round(CAST(CAST(CAST(100 * cum_churners AS DOUBLE) / p AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) END AS gain,
          CASE WHEN p > 0 THEN CAST(round(CAST(CAST(CAST(round(CAST(CAST(CAST(100 * cum_churners AS DOUBLE) / p AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) / (d * 10.0) AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) END AS lift,
-         CAST(d * 10 AS DOUBLE) AS random_gain, 1.0 AS random_lift
+         CAST(d * 10 AS DOUBLE) AS random_gain, CAST(1.0 AS DOUBLE) AS random_lift
   FROM rated
 )
 SELECT model_name, decile, churn_pct, churn_pct_running_sum FROM rated
