@@ -20,32 +20,30 @@ from retention.operators.ranking import rank_by_risk
 LATE_AFTER_SECONDS = 3600
 
 
-def cohort_churn_by_arrival_week(arrivals: DataFrame, outcomes: DataFrame) -> DataFrame:
+def _weekly_churn(arrivals: DataFrame, outcomes: DataFrame, segments: list[str]) -> DataFrame:
     """Arrivals, customers with a current outcome, churners and churn rate
-    per arrival week (Monday 00:00 UTC).  Outcomes of unknown customers are
-    ignored (left join from the arrivals)."""
-    joined = arrivals.select("customer_id", utc_week_start("arrived_at").alias("week_start")) \
-        .join(outcomes.select("customer_id", "label"), "customer_id", "left")
-    return (joined.groupBy("week_start")
+    among those with an outcome, per segment values and arrival week."""
+    weeks = arrivals.select("customer_id", *segments, utc_week_start("arrived_at").alias("week_start"))
+    joined = weeks.join(outcomes.select("customer_id", "label"), "customer_id", "left")
+    return (joined.groupBy(*segments, "week_start")
             .agg(F.count(F.lit(1)).alias("arrivals"),
                  F.count("label").alias("with_outcome"),
                  F.count_if(F.col("label") == 1).alias("churners"))
             .withColumn("churn_rate", safe_ratio(F.col("churners"), F.col("with_outcome"))))
 
 
+def cohort_churn_by_arrival_week(arrivals: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Arrivals, customers with a current outcome, churners and churn rate
+    per arrival week (Monday 00:00 UTC).  Outcomes of unknown customers are
+    ignored (left join from the arrivals)."""
+    return _weekly_churn(arrivals, outcomes, [])
+
+
 def churn_by_segment_and_week(arrivals: DataFrame, outcomes: DataFrame,
                               segment: str = "account_manager") -> DataFrame:
-    """Observed churn of new customers per segment value and arrival week
-    (Monday 00:00 UTC): arrivals, those with a current outcome, churners and
-    the churn rate among those with an outcome.  A NULL segment value is its
-    own group."""
-    joined = arrivals.select("customer_id", segment, utc_week_start("arrived_at").alias("week_start")) \
-        .join(outcomes.select("customer_id", "label"), "customer_id", "left")
-    return (joined.groupBy(segment, "week_start")
-            .agg(F.count(F.lit(1)).alias("arrivals"),
-                 F.count("label").alias("with_outcome"),
-                 F.count_if(F.col("label") == 1).alias("churners"))
-            .withColumn("churn_rate", safe_ratio(F.col("churners"), F.col("with_outcome"))))
+    """The same per segment value and arrival week; a NULL segment value is
+    its own group."""
+    return _weekly_churn(arrivals, outcomes, [segment])
 
 
 def arrival_lateness(new_customers: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
