@@ -68,16 +68,27 @@ def index_categories(df: DataFrame, columns=("location", "company")) -> DataFram
 BROADCAST_CODES = 1_000_000
 
 
-def attach_codes(df: DataFrame, codes: DataFrame, column: str, code_col: str) -> DataFrame:
+def code_table_sizes(codes: DataFrame) -> dict[str, int]:
+    """Number of coded values per column (one row per column)."""
+    return {r["column"]: r["count"] for r in codes.groupBy("column").count().collect()}
+
+
+def attach_codes(df: DataFrame, codes: DataFrame, column: str, code_col: str,
+                 values: int | None = None) -> DataFrame:
     """Join the frequency code of ``column`` onto ``df``.
 
     A column with a hot value (one company may hold a large share of rows)
     would put all those rows in one task of a shuffle join, so a code table
     of checked, bounded size is broadcast instead; a larger one (near-unique
-    values such as addresses, which have no hot value) is shuffle-joined.
+    values such as addresses, which have no hot value) is shuffle-joined,
+    with adaptive skew-join splitting as the fallback.  ``values`` is the
+    table's known size (see :func:`code_table_sizes`); it is counted when
+    not given.
     """
     table = codes.filter(F.col("column") == column).select(
         F.col("value").alias(column), F.col("code").alias(code_col))
-    if table.limit(BROADCAST_CODES + 1).count() <= BROADCAST_CODES:
+    if values is None:
+        values = table.limit(BROADCAST_CODES + 1).count()
+    if values <= BROADCAST_CODES:
         table = F.broadcast(table)
     return df.join(table, column, "left")

@@ -111,8 +111,9 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
                        .filter(F.col("location").isNotNull() & F.col("company").isNotNull())
                        .select(*FEATURES, "location", "company", "churn"))
     codes = materialize(features.index_categories(rows))
-    coded = features.attach_codes(rows, codes, "location", "location_code")
-    coded = features.attach_codes(coded, codes, "company", "company_code")
+    sizes = features.code_table_sizes(codes)
+    coded = features.attach_codes(rows, codes, "location", "location_code", sizes.get("location", 0))
+    coded = features.attach_codes(coded, codes, "company", "company_code", sizes.get("company", 0))
     return profiling.correlation_long(coded, variables)
 
 
