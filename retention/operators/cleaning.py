@@ -26,7 +26,8 @@ MISSING_FEATURE = "missing_feature"
 INVALID_LABEL = "invalid_label"
 
 
-def latest_exports(history: DataFrame, with_exports: bool = False) -> DataFrame:
+def latest_exports(history: DataFrame, with_exports: bool = False,
+                   attributes=ATTRIBUTES) -> DataFrame:
     """One row per customer: its latest export and ``n_rows``, the number
     of rows it has (exact repeats included).
 
@@ -35,9 +36,11 @@ def latest_exports(history: DataFrame, with_exports: bool = False) -> DataFrame:
     With ``with_exports`` it also counts distinct exports (``n_exports``):
     copies are first collapsed per (customer_id, extracted_at), which
     spreads a customer with very many exports over many tasks, and the
-    per-customer step is again partial on the map side.
+    per-customer step is again partial on the map side.  ``attributes``
+    limits the carried columns (the five features are always kept), so the
+    scan reads only what the caller needs.
     """
-    row = F.struct("extracted_at", *ATTRIBUTES, "churn")
+    row = F.struct("extracted_at", *_carried(attributes), "churn")
     if not with_exports:
         per_customer = history.groupBy("customer_id").agg(
             F.max(row).alias("latest"), F.count(F.lit(1)).alias("n_rows"))
@@ -51,24 +54,31 @@ def latest_exports(history: DataFrame, with_exports: bool = False) -> DataFrame:
     return per_customer.select("customer_id", "latest.*", "n_rows", "n_exports")
 
 
+def _carried(attributes) -> list[str]:
+    wanted = set(attributes) | set(FEATURES)
+    return [a for a in ATTRIBUTES if a in wanted]
+
+
 def _with_reason(exports: DataFrame) -> DataFrame:
     reason = (F.when(~features_usable(FEATURES), F.lit(MISSING_FEATURE))
               .when(F.col("churn").isNull() | ~F.col("churn").isin(0, 1), F.lit(INVALID_LABEL)))
     return exports.withColumn("reason", reason)
 
 
-def clean_training_set(history: DataFrame) -> DataFrame:
+def clean_training_set(history: DataFrame, attributes=ATTRIBUTES) -> DataFrame:
     """Customers whose latest export is usable for training, one row each.
 
     A customer is kept only when its latest row has all five features
     present and not NaN and a churn label of 0 or 1; an unusable latest row
     rejects the customer rather than falling back to an older export.
     Values are kept as delivered; ``label`` is churn as a double.
+    ``attributes`` limits the carried customer attributes (the five
+    features are always kept).
     """
-    assessed = _with_reason(latest_exports(history))
+    assessed = _with_reason(latest_exports(history, attributes=attributes))
     return (assessed.filter(F.col("reason").isNull())
             .withColumn("label", F.col("churn").cast("double"))
-            .select(*CLEAN_COLUMNS))
+            .select("customer_id", *_carried(attributes), "churn", "label", "extracted_at"))
 
 
 def quarantined_customers(history: DataFrame) -> DataFrame:

@@ -20,8 +20,10 @@ def history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "churn_history")
 
 
-def clean_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_training_set(history(spark, tables_dir))
+def clean_history(spark: SparkSession, tables_dir: str, attributes=cleaning.ATTRIBUTES) -> DataFrame:
+    """The clean set carrying only ``attributes`` (besides the features), so
+    the scan of churn_history reads no other customer columns."""
+    return cleaning.clean_training_set(history(spark, tables_dir), attributes)
 
 
 def arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +62,7 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean customers per value of churn and of account_manager."""
-    return profiling.value_counts(clean_history(spark, tables_dir))
+    return profiling.value_counts(clean_history(spark, tables_dir, FEATURES))
 
 
 def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,44 +72,44 @@ def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def base_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of clean customers who churned."""
-    return profiling.base_rate(clean_history(spark, tables_dir))
+    return profiling.base_rate(clean_history(spark, tables_dir, FEATURES))
 
 
 def label_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account-manager flag against churn label."""
-    return profiling.label_crosstab(clean_history(spark, tables_dir))
+    return profiling.label_crosstab(clean_history(spark, tables_dir, FEATURES))
 
 
 def segment_churn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn percentage per account-manager segment."""
-    return profiling.segment_churn_rate(clean_history(spark, tables_dir))
+    return profiling.segment_churn_rate(clean_history(spark, tables_dir, FEATURES))
 
 
 def class_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean customers who churned."""
-    return profiling.class_filter(clean_history(spark, tables_dir), 1)
+    return profiling.class_filter(clean_history(spark, tables_dir, FEATURES), 1)
 
 
 def segment_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churners who had an account manager."""
-    return profiling.segment_filter(clean_history(spark, tables_dir), 1, 1)
+    return profiling.segment_filter(clean_history(spark, tables_dir, FEATURES), 1, 1)
 
 
 def class_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten equal-width bins per class for four features."""
-    return profiling.class_histogram(clean_history(spark, tables_dir))
+    return profiling.class_histogram(clean_history(spark, tables_dir, FEATURES))
 
 
 def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency codes of location and company."""
-    return features.index_categories(clean_history(spark, tables_dir))
+    return features.index_categories(clean_history(spark, tables_dir, FEATURES + ("location", "company")))
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlations of features, category codes and the label over
     clean customers with both location and company."""
     variables = list(FEATURES) + ["location_code", "company_code", "churn"]
-    rows = materialize(clean_history(spark, tables_dir)
+    rows = materialize(clean_history(spark, tables_dir, FEATURES + ("location", "company"))
                        .filter(F.col("location").isNotNull() & F.col("company").isNotNull())
                        .select(*FEATURES, "location", "company", "churn"))
     codes = materialize(features.index_categories(rows))
@@ -119,23 +121,23 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five features of each clean customer as an ordered list."""
-    return features.assemble_features(clean_history(spark, tables_dir))
+    return features.assemble_features(clean_history(spark, tables_dir, FEATURES))
 
 
 def scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features divided by their sample standard deviation, not centred."""
-    return features.scale_features(clean_history(spark, tables_dir))
+    return features.scale_features(clean_history(spark, tables_dir, FEATURES))
 
 
 def fit_apply_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New customers' features scaled with the training statistics."""
     valid = arrivals(spark, tables_dir).filter(F.col("valid"))
-    return features.scale_features(clean_history(spark, tables_dir), valid)
+    return features.scale_features(clean_history(spark, tables_dir, FEATURES), valid)
 
 
 def company_churn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn rate per loosely matched company."""
-    return sketches.company_churn_rate(clean_history(spark, tables_dir))
+    return sketches.company_churn_rate(clean_history(spark, tables_dir, FEATURES + ("company",)))
 
 
 def company_customers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +147,7 @@ def company_customers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_percentiles_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles of each feature per churn class."""
-    return sketches.feature_quartiles_by_class(clean_history(spark, tables_dir))
+    return sketches.feature_quartiles_by_class(clean_history(spark, tables_dir, FEATURES))
 
 
 def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,3 +50,9 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark):
     # The per-company counts are partially aggregated before any exchange.
     first_exchange = plan.find("Exchange")
     assert first_exchange > 0 and "Aggregate" in plan[first_exchange:]
+
+
+def test_profiles_read_no_unused_customer_columns(spark):
+    plan = _plan(customers.class_filter(spark, data_dir("sf0.01")))
+    schema = [line for line in plan.split("\n") if "ReadSchema" in line][0]
+    assert "location" not in schema and "name" not in schema and "company" not in schema
