@@ -31,8 +31,8 @@ from retention.llm.arrays import anchors, expand, window_hashes
 from retention.llm.blocks import id_blocks, text_bytes
 
 #: Bytes of text in a block, and bytes of text behind the keys of a bucket.
-BLOCK_BYTES = 12_000_000
-BUCKET_BYTES = 12_000_000
+BLOCK_BYTES = 8_000_000
+BUCKET_BYTES = 6_000_000
 
 _KEYS = "bucket int, block int, digits binary, keys binary"
 _ANSWERS = "block int, exchange int, bucket int, answers binary"
