@@ -55,17 +55,19 @@ def training_frame(clean: DataFrame, features=FEATURES) -> DataFrame:
     return clean.select("customer_id", *features, F.col("churn").cast("double").alias("label"))
 
 
-def fit_churn_model(clean: DataFrame, classifier, features=FEATURES) -> PipelineModel:
+#: Partitions of the training rows; one task trains on each.
+TRAINING_PARTITIONS = 16
+
+
+def fit_churn_model(clean: DataFrame, classifier, features=FEATURES,
+                    partitions: int = TRAINING_PARTITIONS) -> PipelineModel:
     """Fit scaling and the classifier on clean labelled rows.
 
-    Tree training runs one task per input partition, and a small table read
-    from a few files arrives in fewer partitions than there are cores, so
-    such input is spread over the default parallelism first.
+    Sampling depends on how rows are dealt into partitions and on their order.
+    Both are fixed here, so the same rows and seed give the same model on any
+    number of cores and for any layout of the input files.
     """
-    data = training_frame(clean, features)
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < cores:
-        data = data.repartition(cores)
+    data = training_frame(clean, features).repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
     return churn_pipeline(classifier, features).fit(data)
 
 

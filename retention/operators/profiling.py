@@ -104,7 +104,7 @@ def correlation_long(df: DataFrame, variables) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns as
     (feature_a, feature_b, corr).
 
-    Two aggregation passes over the data: the means, then sums of centred
+    Two aggregation passes over the data: the means and constant columns, then sums of centred
     cross-products.  Centring first keeps the sums numerically stable, and
     plain sums keep the generated code small.  Both results are one row of
     size bounded by the number of variables, so the matrix is assembled on
@@ -113,7 +113,8 @@ def correlation_long(df: DataFrame, variables) -> DataFrame:
     """
     variables = list(variables)
     cast = materialize(df.select(*[F.col(v).cast("double").alias(v) for v in variables]))
-    means = cast.agg(*[F.avg(v).alias(v) for v in variables]).collect()[0].asDict()
+    means = cast.agg(*[F.avg(v).alias(v) for v in variables],
+                     *[(F.min(v) == F.max(v)).alias(f"constant {v}") for v in variables]).collect()[0].asDict()
     centred = cast.select(*[(F.col(v) - F.lit(means[v] if means[v] is not None else 0.0)).alias(v)
                             for v in variables])
     pairs = list(combinations_with_replacement(range(len(variables)), 2))
@@ -123,6 +124,8 @@ def correlation_long(df: DataFrame, variables) -> DataFrame:
     def corr(i: int, j: int):
         if i > j:
             i, j = j, i
+        if means[f"constant {variables[i]}"] or means[f"constant {variables[j]}"]:
+            return None  # the mean of equal values may be off by a rounding error
         si, sj = sums[f"s{i}_{i}"], sums[f"s{j}_{j}"]
         if not si or not sj or si <= 0 or sj <= 0:
             return None

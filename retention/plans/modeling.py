@@ -3,8 +3,8 @@
 Jobs write their outputs (models, predictions, target lists, tables) to an
 output folder and return their headline result.  Within one Spark
 application the query functions reuse the outputs of a job already run on
-the same tables folder instead of refitting, because a model fit is the
-expensive step they share.
+the same files instead of refitting, because a model fit is the expensive step
+they share.  Once a table is rewritten, the job runs again.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from retention.operators.ranking import rank_by_risk
 from retention.operators.scores import current_outcomes
 from retention.plans.customers import arrivals, clean_history
 from retention.plans.jobs import run_prepare_training_input, write_table
-from retention.session import materialize, new_work_dir
+from retention.session import exists, input_version, materialize, new_work_dir
 from retention.sources import files, read_table
 
 log = logging.getLogger(__name__)
@@ -32,8 +32,9 @@ log = logging.getLogger(__name__)
 _completed: dict[tuple[str, str, str], str] = {}
 
 
-def _reuse(spark: SparkSession, job: str, tables_dir: str, run):
-    key = (spark.sparkContext.applicationId, job, tables_dir)
+def _reuse(spark: SparkSession, job: str, tables_dir: str, tables: tuple[str, ...], run):
+    version = input_version(spark, *(f"{tables_dir}/{table}.parquet" for table in tables))
+    key = (spark.sparkContext.applicationId, job, version)
     if key not in _completed:
         out = new_work_dir(spark, job)
         run(out)
@@ -72,7 +73,7 @@ def run_train_job(spark: SparkSession, tables_dir: str, output_dir: str,
 
 
 def trained_model_dir(spark: SparkSession, tables_dir: str) -> str:
-    return _reuse(spark, "train", tables_dir, lambda out: run_train_job(spark, tables_dir, out))
+    return _reuse(spark, "train", tables_dir, ("churn_history",), lambda out: run_train_job(spark, tables_dir, out))
 
 
 def train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the production forest and score new customers whose current
     outcome is known: (customer_id, score, label)."""
-    model = models.fit_churn_model(clean_history(spark, tables_dir), models.forest_classifier())
+    model = models.fit_churn_model(materialize(clean_history(spark, tables_dir)), models.forest_classifier())
     valid = arrivals(spark, tables_dir).filter(F.col("valid"))
     scored = models.score_customers(model, valid)
     labels = current_outcomes(read_table(spark, tables_dir, "churn_outcomes"))
@@ -125,6 +126,10 @@ def run_score_and_target_job(spark: SparkSession, tables_dir: str, model_dir: st
     first.  Outputs fail if they exist unless ``mode='overwrite'``.
     Returns the ranked target list (rank, customer_id, name, score).
     """
+    outputs = ("quarantine", "predictions", "target_list", "targets")
+    present = [name for name in outputs if mode == "error" and exists(spark, f"{output_dir}/{name}")]
+    if present:
+        raise FileExistsError(f"{output_dir} already has {', '.join(present)}")
     model = models.load_model(model_dir)
     batch = arrivals(spark, tables_dir)
     batch.filter(~F.col("valid")).write.mode(mode).parquet(f"{output_dir}/quarantine")
@@ -223,7 +228,8 @@ _PARAMS_SCHEMA = ("model_algorithm string, max_depth int, num_trees int, max_bin
 
 
 def selection_dir(spark: SparkSession, tables_dir: str) -> str:
-    return _reuse(spark, "selection", tables_dir, lambda out: run_model_selection(spark, tables_dir, out))
+    return _reuse(spark, "selection", tables_dir, ("churn_history", "param_grid"),
+                  lambda out: run_model_selection(spark, tables_dir, out))
 
 
 def model_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,9 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the folder the session already checkpoints to, else the cluster's
-    ``spark.checkpoint.dir``.  Only when neither is set (bare local runs)
-    does it fall back to a folder inside the SQL warehouse, which is shared
-    storage on a cluster, and registers it as the checkpoint folder.
+    ``spark.checkpoint.dir``.  Where neither is set, a local session falls back
+    to a folder inside the SQL warehouse; on a cluster that folder may lie on
+    each machine's own disk, so the job stops with a message instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -57,11 +58,40 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
 
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and modification times of all files under
+    the paths: it changes whenever a table is rewritten."""
+    digest = hashlib.sha256()
+    for path in paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+        found = []
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+        digest.update("\n".join(sorted(found)).encode())
+    return digest.hexdigest()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path, in whichever store."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder, in whichever store it lies."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(found).isDirectory()
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     checkpoint_root(spark)
