@@ -117,7 +117,7 @@ def scan_licenses(documents: DataFrame, templates: tuple[tuple[str, str], ...] =
         low[(wanted & np.uint64(0xFFFF)).astype(np.int64)] = True
         fewest = min(least * len(codes) for _, codes in own)
         kind = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int64()), ("words", pa.int64()), ("dice", pa.float64())]))
-        for batch in batches:
+        for batch in (batch.slice(low, 1000) for batch in batches for low in range(0, batch.num_rows, 1000)):
             codes, offsets = _bigrams(batch.column(1))
             hits = np.flatnonzero(low[(codes & np.uint64(0xFFFF)).astype(np.int64)])
             hits = hits[np.isin(codes[hits], wanted)]

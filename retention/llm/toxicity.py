@@ -23,6 +23,10 @@ BUCKETS = 1 << 18
 TERMS = 512
 #: Terms are words and the first bytes of longer words, for inflected forms.
 PREFIXES = (4, 5, 6)
+#: Texts whose terms a task holds at a time; they take many times the texts' room.
+SLICE = 250
+#: Partitions of the sample; each training step runs a task on each.
+PARTITIONS = 6
 #: Pairwise interactions are learned through this many factors a term.
 FACTORS = 4
 
@@ -55,11 +59,14 @@ def _terms(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _present(text: pa.Array, place: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Each text's terms once, in order: of all buckets or of the model's."""
-    terms, document = _terms(text)
-    if place is not None:
-        terms = place[terms]
-        document, terms = document[terms >= 0], terms[terms >= 0]
-    pairs = np.unique(document * BUCKETS + terms)
+    found = [np.zeros(0, np.int64)]
+    for low in range(0, len(text), SLICE):
+        terms, document = _terms(text.slice(low, SLICE))
+        if place is not None:
+            terms = place[terms]
+            document, terms = document[terms >= 0], terms[terms >= 0]
+        found.append(np.unique((document + low) * BUCKETS + terms))
+    pairs = np.concatenate(found)
     return pairs % BUCKETS, pairs // BUCKETS
 
 
@@ -81,7 +88,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
 
     rows = materialize(labelled.filter(F.col(label_col).isin(0, 1)).select(
         F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("double").alias("label"))
-        .mapInArrow(terms, "terms array<int>, label double"))
+        .mapInArrow(terms, "terms array<int>, label double")).coalesce(PARTITIONS)
     total, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if not 0 < toxic < total:  # one class only: nothing to learn
         return ToxicityModel(np.full(BUCKETS, -1), 20.0 if toxic else -20.0, np.zeros(1), np.zeros((1, 1)))
@@ -104,7 +111,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
             yield pa.record_batch([pa.ListArray.from_arrays(offsets, dense.ravel()), batch.column(1)], ["features", "label"])
 
     table = rows.mapInArrow(features, "features array<double>, label double")
-    machine = FMClassifier(featuresCol="features", labelCol="label", factorSize=FACTORS, stepSize=0.1, maxIter=150,
+    machine = FMClassifier(featuresCol="features", labelCol="label", factorSize=FACTORS, stepSize=0.1, maxIter=60,
                            regParam=1e-4, seed=7, solver="adamW")
     model = machine.fit(materialize(table.select(array_to_vector("features").alias("features"), "label")))
     return ToxicityModel(place, float(model.intercept), model.linear.toArray(), model.factors.toArray())

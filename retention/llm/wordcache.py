@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 
 #: Words that a worker remembers; about 150 bytes each.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 150_000
 
 
 class WordIds:
