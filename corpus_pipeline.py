@@ -65,6 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents table."""
+    queries.share_package(spark)
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     folder = new_work_dir(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES):

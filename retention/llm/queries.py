@@ -22,7 +22,17 @@ from retention.llm.word_repeats import remove_repeated_passages
 TOXIC = 0.7
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers find this package where the driver found it."""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    environment = spark.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    share_package(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
