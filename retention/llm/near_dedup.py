@@ -134,20 +134,20 @@ def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.n
 
 
 def _verify(weights: np.ndarray, threshold: float):
-    """Link the texts of a bucket: each to the first leader that it is similar
-    to, or else it becomes a leader itself."""
+    """Link the texts of a bucket into groups.  A text joins every group of
+    which any member is similar to it, so that chains of texts hold together."""
     def verify(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("is_leader", "descending"), ("doc_id", "ascending")])
         codes, offsets = _word_codes(rows["text"])
-        leaders: list[tuple[int, tuple[np.ndarray, np.ndarray]]] = []
+        groups: list[list[tuple[int, tuple[np.ndarray, np.ndarray]]]] = []
         links: list[tuple[int, int]] = []
         for doc_id, low, high in zip(rows["doc_id"].to_pylist(), offsets[:-1], offsets[1:]):
             own = _shingles(codes[low:high], weights)
-            found = next((leader for leader, its in leaders if similarity(own, its) >= threshold), None)
-            if found is None:
-                leaders.append((doc_id, own))
-            elif found != doc_id:
-                links.append((doc_id, found))
+            near, apart = [], []
+            for group in groups:
+                (near if any(similarity(own, its) >= threshold for _, its in group) else apart).append(group)
+            links += [(doc_id, group[0][0]) for group in near if group[0][0] != doc_id]
+            groups = [*apart, [*(member for group in near for member in group), (doc_id, own)]]
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
     return verify
 
@@ -178,11 +178,11 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     Texts are compared by their shingles of five words (lower case, without
     punctuation), weighted by TF-IDF.  Samples put similar texts into common
-    buckets.  There, texts are compared with the bucket's smallest id, and what
-    isn't similar to it with the next one left over, until each has a partner
-    or stands alone.  Links join to classes.  Equal texts are one text
-    throughout, and buckets of many different texts are split by further
-    samples, each part with the bucket's first text.
+    buckets.  There, each text is compared with the groups found so far, and
+    with one after another of a group's members until one is similar.  Links
+    join to classes.  Equal texts are one text throughout, and buckets of many
+    different texts are split by further samples, each part with the bucket's
+    first text.
 
     Returns ``doc_id``, ``class_id`` (the smallest id of the class) and
     ``kept`` (whether the row is the one to keep).  Null and wordless texts

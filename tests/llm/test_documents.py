@@ -94,6 +94,18 @@ def test_near_duplicates(spark):
     assert near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_hold_chains_together(spark):
+    """Each text is similar only to its neighbours, at 0.86 against 0.73."""
+    words = [f"word{i}" for i in range(200)]
+    texts = []
+    for step in range(8):
+        texts.append(" ".join(words))
+        for place in (10 + step * 6, 70 + step * 6, 130 + step * 6):
+            words[place] = f"new{place}"
+    found = near_duplicates(table(spark, texts)).collect()
+    assert {r.class_id for r in found} == {0} and [r.doc_id for r in found if r.kept] == [0]
+
+
 def test_fingerprints_and_next_rows(spark):
     texts = [" ".join(f"w{(i * j) % 97}" for j in range(1, 200)) for i in range(1, 6)] + [None, "", "one two", "one two"]
     rows = table(spark, texts).withColumn("text", F.coalesce("text", F.lit(""))).withColumn(
