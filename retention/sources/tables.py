@@ -42,6 +42,12 @@ CHURN_OUTCOMES_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
 ])
 
+# Contacts made with customers of the target lists.
+CONTACT_LOG_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("contacted_at", T.TimestampType()),
+])
+
 # Scores written by deployed models: probability is [P(stay), P(churn)].
 SCORE_LOG_SCHEMA = T.StructType([
     T.StructField("score_id", T.LongType()),
@@ -68,6 +74,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "churn_history": CHURN_HISTORY_SCHEMA,
     "new_customers": NEW_CUSTOMERS_SCHEMA,
     "churn_outcomes": CHURN_OUTCOMES_SCHEMA,
+    "contact_log": CONTACT_LOG_SCHEMA,
     "score_log": SCORE_LOG_SCHEMA,
     "param_grid": PARAM_GRID_SCHEMA,
 }

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("churn_history", "new_customers", "churn_outcomes", "score_log", "param_grid")
+TABLES = ("churn_history", "new_customers", "churn_outcomes", "contact_log", "score_log", "param_grid")
 
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
