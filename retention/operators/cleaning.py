@@ -87,7 +87,7 @@ def quarantined_customers(history: DataFrame) -> DataFrame:
     ``missing_feature`` wins over ``invalid_label``.  Together with
     :func:`clean_training_set` this covers every customer exactly once.
     """
-    assessed = _with_reason(latest_exports(history))
+    assessed = _with_reason(latest_exports(history, attributes=FEATURES))
     return (assessed.filter(F.col("reason").isNotNull())
             .select("customer_id", "extracted_at", "reason", "n_rows"))
 
@@ -133,7 +133,7 @@ def history_counts(history: DataFrame) -> DataFrame:
     those two columns are copies, so this equals whole-row distinctness
     while shuffling two columns instead of all of them.
     """
-    assessed = _with_reason(latest_exports(history, with_exports=True))
+    assessed = _with_reason(latest_exports(history, with_exports=True, attributes=FEATURES))
     kept = F.col("reason").isNull()
     return assessed.agg(
         F.sum("n_rows").cast("long").alias("total_rows"),
@@ -144,19 +144,21 @@ def history_counts(history: DataFrame) -> DataFrame:
     )
 
 
-def ingest_arrivals(new_customers: DataFrame) -> DataFrame:
+def ingest_arrivals(new_customers: DataFrame, attributes=ATTRIBUTES) -> DataFrame:
     """One record per new customer from its earliest delivery.
 
     Attributes and arrived_at come from the row with the earliest
     ingested_at (rows equal in customer_id and ingested_at are copies);
     ``deliveries`` counts every row, repeats included; ``valid`` says whether
-    all five features are present and not NaN.
+    all five features are present and not NaN.  ``attributes`` limits the
+    carried attributes (the five features are always kept).
     """
-    first = F.min(F.struct("ingested_at", *ATTRIBUTES, "arrived_at")).alias("first")
+    carried = _carried(attributes)
+    first = F.min(F.struct("ingested_at", *carried, "arrived_at")).alias("first")
     per_customer = new_customers.groupBy("customer_id").agg(
         first, F.count(F.lit(1)).alias("deliveries"))
     return per_customer.select(
-        "customer_id", *[F.col(f"first.{c}").alias(c) for c in ATTRIBUTES],
+        "customer_id", *[F.col(f"first.{c}").alias(c) for c in carried],
         F.col("first.arrived_at").alias("arrived_at"),
         F.col("first.ingested_at").alias("first_ingested_at"),
         "deliveries",

@@ -30,11 +30,6 @@ def positive_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.positive_probabilities(score_log(spark, tables_dir))
 
 
-def latest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current score per model and customer."""
-    return current_scores(spark, tables_dir)
-
-
 def backtest_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current score joined to current outcome, per model and customer."""
     return backtest_rows(spark, tables_dir)
@@ -122,12 +117,12 @@ def rank_by_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_fraction_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The riskiest half of scored customers per model, with names."""
-    return cohorts.ranked_targets(current_scores(spark, tables_dir), arrivals(spark, tables_dir))
+    return cohorts.ranked_targets(current_scores(spark, tables_dir), arrivals(spark, tables_dir, ("name",)))
 
 
 def daily_target_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival day, the riskiest half of that day's customers."""
-    return cohorts.daily_target_lists(current_scores(spark, tables_dir), arrivals(spark, tables_dir),
+    return cohorts.daily_target_lists(current_scores(spark, tables_dir), arrivals(spark, tables_dir, ("name",)),
                                       ANCHOR_MODEL)
 
 

@@ -26,18 +26,9 @@ def clean_history(spark: SparkSession, tables_dir: str, attributes=cleaning.ATTR
     return cleaning.clean_training_set(history(spark, tables_dir), attributes)
 
 
-def arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.ingest_arrivals(read_table(spark, tables_dir, "new_customers"))
-
-
-def clean_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per customer from its latest export, kept only when usable."""
-    return clean_history(spark, tables_dir)
-
-
-def validate_training_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customers whose latest export is unusable, with the reason."""
-    return cleaning.quarantined_customers(history(spark, tables_dir))
+def arrivals(spark: SparkSession, tables_dir: str, attributes=FEATURES) -> DataFrame:
+    """New customers, carrying only ``attributes`` besides the features."""
+    return cleaning.ingest_arrivals(read_table(spark, tables_dir, "new_customers"), attributes)
 
 
 def training_set_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,11 +36,6 @@ def training_set_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_training_set(cleaning.history_as_of(history(spark, tables_dir), AS_OF_CUT))
 
 
-def ingest_new_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One record per new customer from its first delivery, with validity."""
-    return arrivals(spark, tables_dir)
-
-
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three clean customers with the smallest ids."""
     return profiling.preview_rows(clean_history(spark, tables_dir), 3)

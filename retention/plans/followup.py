@@ -36,4 +36,4 @@ def uplift_of_contact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purchases_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers and money each company's accounts are expected to lose."""
     scores = current_scores(spark, tables_dir).filter(F.col("model_name") == ANCHOR_MODEL)
-    return followup.purchases_at_risk(arrivals(spark, tables_dir), scores)
+    return followup.purchases_at_risk(arrivals(spark, tables_dir, ("company",)), scores)

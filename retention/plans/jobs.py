@@ -125,3 +125,30 @@ def run_backtest_report(spark: SparkSession, tables_dir: str, output_dir: str,
 def backtest_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backtest report of the deployed models, written to a fresh folder."""
     return run_backtest_report(spark, tables_dir, new_work_dir(spark, "backtest-report"))
+
+
+def clean_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the training input and return its clean part: one row per
+    customer from its latest export, kept only when usable."""
+    out = new_work_dir(spark, "training-input")
+    run_prepare_training_input(spark, tables_dir, out)
+    return spark.read.parquet(f"{out}/clean_training_set")
+
+
+def validate_training_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the training input and return its quarantine: customers whose
+    latest export is unusable, with the reason."""
+    out = new_work_dir(spark, "training-input")
+    run_prepare_training_input(spark, tables_dir, out)
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def ingest_new_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one record per new customer from its first delivery, with validity."""
+    return run_ingest_new_customers(spark, tables_dir, new_work_dir(spark, "arrivals"))
+
+
+def latest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the score log into a current-score table and return the table."""
+    table = f"{new_work_dir(spark, 'scores')}/current"
+    return merge_score_batch(spark, table, read_table(spark, tables_dir, "score_log"), 0)

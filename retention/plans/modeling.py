@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from retention import CONFIGURED_CUTOFF, TARGET_FRACTION
 from retention.operators import evaluation, models, tuning
+from retention.operators.cleaning import ATTRIBUTES
 from retention.operators.deciles import top_fraction
 from retention.operators.ranking import rank_by_risk
 from retention.operators.scores import current_outcomes
@@ -131,7 +132,7 @@ def run_score_and_target_job(spark: SparkSession, tables_dir: str, model_dir: st
     if present:
         raise FileExistsError(f"{output_dir} already has {', '.join(present)}")
     model = models.load_model(model_dir)
-    batch = arrivals(spark, tables_dir)
+    batch = arrivals(spark, tables_dir, ATTRIBUTES)
     batch.filter(~F.col("valid")).write.mode(mode).parquet(f"{output_dir}/quarantine")
     valid = batch.filter(F.col("valid"))
     scored = model.transform(valid)

@@ -18,7 +18,7 @@ def test_scan_reads_only_needed_columns(spark):
 
 
 def test_null_probabilities_are_filtered_in_the_scan(spark):
-    plan = _plan(backtest.latest_scores(spark, data_dir("sf0.01")))
+    plan = _plan(backtest.current_scores(spark, data_dir("sf0.01")))
     assert "IsNotNull(probability)" in plan
     assert "score_id" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
@@ -32,7 +32,7 @@ def test_evaluation_runs_without_python_workers(spark):
 
 
 def test_large_groups_are_ranked_without_a_window(spark):
-    scores = backtest.latest_scores(spark, data_dir("sf0.01")).select("model_name", "customer_id", "score")
+    scores = backtest.current_scores(spark, data_dir("sf0.01")).select("model_name", "customer_id", "score")
     ranked = ranking.rank_by_risk(scores, window_limit=100)
     plan = _plan(ranked)
     assert "SinglePartition" not in plan
@@ -47,12 +47,20 @@ def test_as_of_cut_is_pushed_into_the_scan(spark):
 
 def test_hot_keys_are_reduced_before_the_shuffle(spark):
     plan = _plan(customers.company_churn_rate(spark, data_dir("sf0.01")))
-    # The per-company counts are partially aggregated before any exchange.
-    first_exchange = plan.find("Exchange")
-    assert first_exchange > 0 and "Aggregate" in plan[first_exchange:]
+    lines = plan.split("\n")
+    shuffled = [i for i, line in enumerate(lines) if "hashpartitioning(company#" in line]
+    assert shuffled and all("partial_count" in lines[i + 1] for i in shuffled)
 
 
 def test_profiles_read_no_unused_customer_columns(spark):
     plan = _plan(customers.class_filter(spark, data_dir("sf0.01")))
     schema = [line for line in plan.split("\n") if "ReadSchema" in line][0]
     assert "location" not in schema and "name" not in schema and "company" not in schema
+
+
+def test_cohorts_read_no_unused_customer_columns(spark):
+    tables = data_dir("sf0.01")
+    for df in (customers.cohort_churn_by_arrival_week(spark, tables), customers.fit_apply_features(spark, tables),
+               customers.row_count(spark, tables)):
+        for schema in (line for line in _plan(df).split("\n") if "ReadSchema" in line):
+            assert not any(f"{column}:" in schema for column in ("name", "location", "company"))

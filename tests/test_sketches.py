@@ -16,7 +16,7 @@ from tests.conftest import data_dir
 def test_score_deciles_within_rank_error(spark, scale):
     tables = data_dir(scale)
     values = defaultdict(list)
-    for r in backtest.latest_scores(spark, tables).select("model_name", "score").collect():
+    for r in backtest.current_scores(spark, tables).select("model_name", "score").collect():
         values[r.model_name].append(r.score)
     for r in backtest.score_quantiles_approx(spark, tables).collect():
         xs = sorted(values[r.model_name])
@@ -29,7 +29,7 @@ def test_score_deciles_within_rank_error(spark, scale):
 
 def test_feature_quartiles_within_rank_error(spark):
     tables = data_dir("sf0.01")
-    clean = customers.clean_training_set(spark, tables).collect()
+    clean = customers.clean_history(spark, tables).collect()
     got = customers.feature_percentiles_by_class(spark, tables).collect()
     assert len(got) == 5 * 2 * 3
     for r in got:
