@@ -134,3 +134,30 @@ def correlation_long(df: DataFrame, variables) -> DataFrame:
     rows = [(variables[i], variables[j], corr(i, j))
             for i in range(len(variables)) for j in range(len(variables))]
     return df.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, corr double")
+
+
+def column_profile(history: DataFrame, keys=("customer_id", "extracted_at")) -> DataFrame:
+    """Profile every column but ``keys``, of the rows as delivered.
+
+    Per column: nulls, NaNs, the exact number of different values, and for
+    numbers minimum, maximum, mean and sample standard deviation, for text the
+    longest value's characters.  One pass takes all but the different values;
+    these are reduced before the shuffle, so a frequent value costs nothing.
+    """
+    kinds = {name: kind for name, kind in history.dtypes if name not in keys}
+    none = F.lit(None)
+    measures, values = [], []
+    for name, kind in kinds.items():
+        text = kind == "string"
+        nan = F.isnan(name) if kind in ("double", "float") else F.lit(False)
+        number = none.cast("double") if text else F.when(~nan, F.col(name).cast("double"))
+        measures.append(F.struct(
+            F.lit(name).alias("column"), F.count_if(F.col(name).isNull()).alias("nulls"), F.count_if(nan).alias("nans"),
+            F.min(number).alias("min"), F.max(number).alias("max"), F.avg(number).alias("mean"), F.stddev_samp(number).alias("stddev"),
+            (F.max(F.char_length(name)) if text else none).cast("int").alias("max_length")))
+        values.append(F.struct(F.lit(name).alias("column"), number.alias("number"), (F.col(name) if text else none.cast("string")).alias("text")))
+    different = (history.select(F.inline(F.array(*values))).filter("number is not null or text is not null").distinct()
+                 .groupBy("column").agg(F.count(F.lit(1)).alias("different")))
+    profile = history.agg(F.array(*measures).alias("columns")).select(F.inline("columns"))
+    return profile.join(different, "column", "left").select(
+        "column", "nulls", "nans", F.coalesce("different", F.lit(0)).alias("distinct_values"), "min", "max", "mean", "stddev", "max_length")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention import FEATURES
-from retention.operators import cleaning, cohorts, features, profiling, scores, sketches
+from retention.operators import cleaning, cohorts, drift, features, profiling, scores, sketches
 from retention.session import materialize
 from retention.sources import read_table
 
@@ -151,3 +151,14 @@ def churn_by_segment_and_week(spark: SparkSession, tables_dir: str) -> DataFrame
     """Observed churn rate per account-manager segment and arrival week."""
     outcomes = scores.current_outcomes(read_table(spark, tables_dir, "churn_outcomes"))
     return cohorts.churn_by_segment_and_week(arrivals(spark, tables_dir), outcomes)
+
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and different values, range and spread of every column of the
+    labelled history as delivered."""
+    return profiling.column_profile(history(spark, tables_dir))
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each week's new customers have moved from the training set."""
+    return drift.feature_drift(clean_history(spark, tables_dir, FEATURES), arrivals(spark, tables_dir))
