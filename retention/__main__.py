@@ -1,15 +1,17 @@
 """Command line for the batch jobs:
 
+    python -m retention import    CSV OUT [--unlabelled] [--single-line]
     python -m retention prepare   TABLES OUT
     python -m retention train     TABLES OUT [--params FILE]
-    python -m retention score     TABLES OUT --model DIR [--overwrite]
+    python -m retention score     TABLES OUT --model DIR [--params FILE] [--overwrite]
     python -m retention select    TABLES OUT
     python -m retention backtest  TABLES OUT
     python -m retention ingest    TABLES OUT
 
 On a cluster, pass this file to ``spark-submit`` as the application with
 the package on ``--py-files``.  TABLES is the folder of Parquet tables, OUT
-the folder the job writes to.
+the folder the job writes to.  ``import`` makes such a folder of tables from
+CSV exports.
 """
 
 from __future__ import annotations
@@ -17,17 +19,19 @@ from __future__ import annotations
 import argparse
 import logging
 
-from retention.plans import jobs, modeling
+from retention.plans import imports, jobs, modeling
 from retention.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="retention", description="Retention analytics jobs")
-    parser.add_argument("job", choices=["prepare", "train", "score", "select", "backtest", "ingest"])
-    parser.add_argument("tables", help="folder of the Parquet tables")
+    parser.add_argument("job", choices=["import", "prepare", "train", "score", "select", "backtest", "ingest"])
+    parser.add_argument("tables", help="folder of the Parquet tables (import: of the CSV files)")
     parser.add_argument("output", help="folder the job writes to")
     parser.add_argument("--model", help="saved model folder (score)")
-    parser.add_argument("--params", help="parameter file written by select (train)")
+    parser.add_argument("--params", help="parameter file written by select (train, score)")
+    parser.add_argument("--unlabelled", action="store_true", help="the exports lack the Churn column (import)")
+    parser.add_argument("--single-line", action="store_true", help="no text holds a line break, so files can be split (import)")
     parser.add_argument("--overwrite", action="store_true", help="replace existing outputs")
     args = parser.parse_args(argv)
     if args.job == "score" and not args.model:
@@ -36,12 +40,14 @@ def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = build_session(app_name=f"retention-{args.job}")
     mode = "overwrite" if args.overwrite else "error"
-    if args.job == "prepare":
+    if args.job == "import":
+        result = imports.run_import_csv(spark, args.tables, args.output, not args.unlabelled, not args.single_line, mode)
+    elif args.job == "prepare":
         result = jobs.run_prepare_training_input(spark, args.tables, args.output, mode)
     elif args.job == "train":
         result = modeling.run_train_job(spark, args.tables, args.output, params_path=args.params)
     elif args.job == "score":
-        result = modeling.run_score_and_target_job(spark, args.tables, args.model, args.output, mode=mode)
+        result = modeling.run_score_and_target_job(spark, args.tables, args.model, args.output, mode=mode, params_path=args.params)
     elif args.job == "select":
         result = modeling.run_model_selection(spark, args.tables, args.output)
     elif args.job == "backtest":

@@ -117,20 +117,27 @@ def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_score_and_target_job(spark: SparkSession, tables_dir: str, model_dir: str,
                              output_dir: str, cutoff: float = CONFIGURED_CUTOFF,
-                             fraction=TARGET_FRACTION, mode: str = "error") -> DataFrame:
+                             fraction=TARGET_FRACTION, mode: str = "error",
+                             params_path: str | None = None) -> DataFrame:
     """Score new customers with a saved model and write the target list.
 
     Arrivals with a missing feature go to ``quarantine``; every scored
     customer goes to ``predictions`` (ORC: input columns, scaled features,
     class probabilities, score, prediction at ``cutoff``); the riskiest
     ``fraction`` goes to ``targets`` as headerless CSV of names, riskiest
-    first.  Outputs fail if they exist unless ``mode='overwrite'``.
+    first.  Outputs fail if they exist unless ``mode='overwrite'``.  The
+    cutoff and fraction chosen by model selection, in the ``params_path`` file,
+    take the place of ``cutoff`` and ``fraction``.
     Returns the ranked target list (rank, customer_id, name, score).
     """
     outputs = ("quarantine", "predictions", "target_list", "targets")
     present = [name for name in outputs if mode == "error" and exists(spark, f"{output_dir}/{name}")]
     if present:
         raise FileExistsError(f"{output_dir} already has {', '.join(present)}")
+    if params_path:
+        chosen = spark.read.schema(_PARAMS_SCHEMA).json(params_path).first()
+        cutoff = cutoff if chosen.threshold is None else chosen.threshold
+        fraction = fraction if chosen.decile is None else chosen.decile
     model = models.load_model(model_dir)
     batch = arrivals(spark, tables_dir, ATTRIBUTES)
     batch.filter(~F.col("valid")).write.mode(mode).parquet(f"{output_dir}/quarantine")

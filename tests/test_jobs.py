@@ -86,6 +86,14 @@ def test_train_then_score_and_target(spark):
     with pytest.raises(Exception):
         modeling.run_score_and_target_job(spark, tables, f"{out}/model", target_dir)
 
+    params = os.path.join(tempfile.mkdtemp(prefix="params-"), "model_params.json")
+    with open(params, "w") as file:
+        file.write('{"threshold": 0.6, "decile": 0.1}')
+    fewer = modeling.run_score_and_target_job(spark, tables, f"{out}/model", target_dir, mode="overwrite", params_path=params)
+    predictions = spark.read.orc(f"{target_dir}/predictions")
+    assert fewer.count() == predictions.count() // 10
+    assert predictions.filter("(score > 0.6) <> (prediction = 1)").count() == 0
+
 
 def test_training_input_report_and_tables(spark):
     from tests.conftest import data_dir
