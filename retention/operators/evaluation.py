@@ -3,10 +3,8 @@
 Counts at every threshold come from one aggregation pass with a pair of
 ``count_if`` per threshold, partial on the map side; only the small per-model
 tables that result (thresholds x models) go through windows.  The exact ROC
-area accumulates over distinct scores (a table whose size is checked before
-a window runs over it) or, for models with very many distinct scores, uses
-mid-ranks from the exact distributed rank, so no model's rows have to meet
-in one task.  The binned area never sorts rows at all.
+area accumulates over distinct scores by ranges, so no model's rows have to
+meet in one task.  The binned area never sorts rows at all.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 
 from retention import ANCHOR_MODEL
 from retention.functions.columns import predicted_class, round2, safe_ratio
-from retention.operators.ranking import rank_within
+from retention.operators.running import running_totals
 from retention.session import materialize
 
 SWEEP_STEPS = 10
@@ -116,66 +114,68 @@ def confusion_matrix(scored: DataFrame, cutoff: float) -> DataFrame:
             .select("model_name", "tp", "fp", "fn", "tn"))
 
 
-# Groups with at most this many distinct scores are accumulated with a
-# window over their distinct scores; larger ones use the distributed rank.
-AUC_WINDOW_SCORES = 1_000_000
 
 
-def auc_exact(scored: DataFrame, group_cols: Sequence[str] = ("model_name",),
-              window_limit: int = AUC_WINDOW_SCORES) -> DataFrame:
+def auc_exact(scored: DataFrame, group_cols: Sequence[str] = ("model_name",)) -> DataFrame:
     """Exact ROC area per group with ties counted one half: the share of
     (churner, non-churner) pairs ordered correctly.  NULL when a group has
     a single class.
 
     Rows are first reduced to distinct scores per group (partial on the map
-    side, so a score shared by a third of the rows collapses early).  When
-    every group has at most ``window_limit`` distinct scores, the negatives
-    below each score come from a window over that bounded table.  Otherwise
-    the rows are ranked with the exact distributed rank and the area is the
-    Mann-Whitney statistic from mid-ranks, kept in exact decimal.
+    side, so a score shared by a third of the rows collapses early); running
+    totals over these give the negatives below each score.
     """
     groups = list(group_cols)
     distinct = materialize(scored.groupBy(*groups, "score").agg(
         F.count_if(F.col("label") == 1).alias("__pos"),
         F.count_if(F.col("label") == 0).alias("__neg")))
-    widest = distinct.groupBy(*groups).count().agg(F.max("count")).collect()[0][0] or 0
-    if widest <= window_limit:
-        below = F.sum("__neg").over(Window.partitionBy(*groups).orderBy("score")
-                                    .rowsBetween(Window.unboundedPreceding, -1))
-        pairs = distinct.select(*groups, "__pos", "__neg",
-                                (F.col("__pos").cast("decimal(38,0)")
-                                 * (F.lit(2) * F.coalesce(below, F.lit(0)) + F.col("__neg"))
-                                 .cast("decimal(38,0)")).alias("__twice"))
-        per_group = pairs.groupBy(*groups).agg(
-            F.sum("__twice").cast("decimal(38,0)").alias("__twice"),
-            F.sum("__pos").cast("long").alias("churners"),
-            F.sum(F.col("__pos") + F.col("__neg")).cast("long").alias("n"))
-        p, n = F.col("churners"), F.col("n")
-        auc = F.when((p > 0) & (p < n), F.col("__twice").cast("double")
-                     / (F.lit(2.0) * p.cast("double") * (n - p).cast("double")))
-        return per_group.select(*groups, "n", "churners", auc.alias("auc"))
-    return _auc_from_ranks(scored, groups)
-
-
-def _auc_from_ranks(scored: DataFrame, groups: list[str]) -> DataFrame:
-    ranked = rank_within(scored, groups, [F.col("score").asc(), F.col("customer_id").asc()],
-                         rank_col="__r")
-    ties = ranked.groupBy(*groups, "score").agg(
-        (F.min("__r") + F.max("__r")).alias("__span"),
-        F.count_if(F.col("label") == 1).alias("__pos"),
-        F.count(F.lit(1)).alias("__cnt"))
-    per_group = ties.groupBy(*groups).agg(
-        F.sum(F.col("__span").cast("decimal(38,0)") * F.col("__pos").cast("decimal(20,0)"))
-        .cast("decimal(38,0)").alias("__r2"),
+    # Twice the negatives below, and each tied one once.
+    below = F.lit(2) * F.col("__neg_to") - F.col("__neg")
+    pairs = running_totals(distinct, groups, "score", ["__neg"]).withColumn(
+        "__twice", F.col("__pos").cast("decimal(38,0)") * below.cast("decimal(38,0)"))
+    per_group = pairs.groupBy(*groups).agg(
+        F.sum("__twice").cast("decimal(38,0)").alias("__twice"),
         F.sum("__pos").cast("long").alias("churners"),
-        F.sum("__cnt").cast("long").alias("n"))
-    p = F.col("churners")
-    n = F.col("n")
-    numerator = (F.col("__r2") - (p.cast("decimal(20,0)") * (p + 1).cast("decimal(20,0)"))).cast("double")
-    auc = F.when((p > 0) & (p < n), numerator / (F.lit(2.0) * p.cast("double") * (n - p).cast("double")))
+        F.sum(F.col("__pos") + F.col("__neg")).cast("long").alias("n"))
+    p, n = F.col("churners"), F.col("n")
+    auc = F.when((p > 0) & (p < n), F.col("__twice").cast("double")
+                 / (F.lit(2.0) * p.cast("double") * (n - p).cast("double")))
     return per_group.select(*groups, "n", "churners", auc.alias("auc"))
 
 
+def auc_difference(scored: DataFrame, one: str, other: str) -> DataFrame:
+    """Whether model ``one`` ranks churners better than ``other`` on the
+    customers that both scored, or whether the gap may be chance.
+
+    A customer's placement is the share of the opposite class that a model
+    ranks correctly against it, ties counted half.  The placements' variances
+    give the standard error of the difference of the two areas and its 95%
+    interval (DeLong's method).  One row; see the column names.
+    """
+    score = lambda model: F.max(F.when(F.col("model_name") == model, F.col("score")))
+    both = materialize(scored.filter(F.col("model_name").isin(one, other)).groupBy("customer_id").agg(
+        score(one).alias("one"), score(other).alias("other"), F.max("label").alias("label")).filter("one is not null and other is not null"))
+    placed = both
+    for side in ("one", "other"):
+        counts = materialize(both.groupBy(F.lit(side).alias("side"), F.col(side).alias("score")).agg(
+            F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")))
+        total = running_totals(counts, ["side"], "score", ["pos", "neg"])
+        lower = safe_ratio(F.col("neg_to") - F.col("neg") / 2, F.col("neg_all"))
+        higher = safe_ratio(F.col("pos_all") - F.col("pos_to") + F.col("pos") / 2, F.col("pos_all"))
+        places = total.select(F.col("score").alias(side), lower.alias(f"{side}_lower"), higher.alias(f"{side}_higher"))
+        placed = placed.join(places, side)
+    churned, stayed = F.col("label") == 1, F.col("label") == 0
+    spread = lambda rows, name: F.var_samp(F.when(rows, F.col(f"one_{name}") - F.col(f"other_{name}")))
+    found = placed.agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(churned).alias("churners"),
+        F.avg(F.when(churned, F.col("one_lower"))).alias("auc_one"), F.avg(F.when(churned, F.col("other_lower"))).alias("auc_other"),
+        spread(churned, "lower").alias("a"), spread(stayed, "higher").alias("b"))
+    error = F.sqrt(safe_ratio(F.col("a"), F.col("churners")) + safe_ratio(F.col("b"), F.col("customers") - F.col("churners")))
+    return (found.withColumns({"difference": F.col("auc_one") - F.col("auc_other"), "std_error": error})
+            .withColumns({"low": F.col("difference") - 1.96 * F.col("std_error"), "high": F.col("difference") + 1.96 * F.col("std_error")})
+            .select("customers", "churners", "auc_one", "auc_other", "difference", "std_error", "low", "high"))
+
+
 def auc_hard_label(scored: DataFrame, cutoff: float = 0.5) -> DataFrame:
     """AUC of the 0/1 prediction at ``cutoff``: the mean of TPR and TNR."""
     counts = confusion_counts(scored, [(0, cutoff)])

@@ -55,6 +55,12 @@ def auc_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.auc_exact(backtest_rows(spark, tables_dir))
 
 
+def auc_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the forest ranks churners better than the logistic model."""
+    return evaluation.auc_difference(backtest_rows(spark, tables_dir), ANCHOR_MODEL, "logit_v2").withColumnsRenamed(
+        {"auc_one": "auc_forest", "auc_other": "auc_logit"})
+
+
 def auc_hard_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC of the 0/1 prediction at 0.5 per model."""
     return evaluation.auc_hard_label(backtest_rows(spark, tables_dir), 0.5)

@@ -86,8 +86,6 @@ def test_ranks_do_not_depend_on_partitioning(spark, scored):
             assert {r.customer_id: r["rank"] for r in ranked.collect()} == expected
 
 
-def test_auc_paths_agree(scored):
-    by_window = evaluation.auc_exact(scored).collect()[0].auc
-    by_rank = evaluation.auc_exact(scored, window_limit=0).collect()[0].auc
-    assert by_window == pytest.approx(91.5 / 112, abs=1e-12)
-    assert by_rank == pytest.approx(91.5 / 112, abs=1e-12)
+def test_auc_does_not_depend_on_partitioning(scored):
+    for parts in (1, 5):
+        assert evaluation.auc_exact(scored.repartition(parts)).collect()[0].auc == pytest.approx(91.5 / 112, abs=1e-12)

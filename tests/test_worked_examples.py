@@ -116,6 +116,7 @@ def test_scores_and_outcomes(result):
 def test_evaluation(result):
     assert result(backtest.confusion_matrix) == {(FOREST, 2, 1, 0, 1), (LOGIT, 1, 1, 0, 0)}
     assert result(backtest.auc_roc, "model_name", "auc") == {(FOREST, 0.875), (LOGIT, 0.0)}  # a tie counts half
+    assert result(backtest.auc_difference) == {(2, 1, 1.0, 0.0, 1.0, None, None, None)}  # too few for an error
     assert result(backtest.auc_hard_label) == {(FOREST, 0.5, 1.0, 0.75), (LOGIT, 0.0, 0.0, 0.0)}
     assert result(backtest.model_auc_by_segment) == {
         (FOREST, 1, 2, 1, 1.0), (FOREST, 0, 2, 1, 1.0), (LOGIT, 1, 1, 1, None), (LOGIT, 0, 1, 0, None)}
