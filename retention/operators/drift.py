@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retention import FEATURES
 from retention.functions.columns import safe_ratio, utc_week_start
+from retention.session import materialize
 
 #: Ranges that each feature's values are cut into, so that many tasks share
 #: the running counts of a feature with very many different values.
@@ -26,8 +27,8 @@ def _distances(train: DataFrame, weeks: DataFrame) -> DataFrame:
     A week's share only changes at its own values, and the training share only
     grows, so the largest gap lies at one of the week's values or just before.
     """
-    counts = (weeks.unionByName(train.withColumn("week_start", F.lit(None).cast("timestamp"))).filter("x is not null")
-              .groupBy("feature", "week_start", "x").agg(F.count(F.lit(1)).alias("n")))
+    counts = materialize(weeks.unionByName(train.withColumn("week_start", F.lit(None).cast("timestamp"))).filter("x is not null")
+                         .groupBy("feature", "week_start", "x").agg(F.count(F.lit(1)).alias("n")))
     cuts = counts.groupBy("feature").agg(F.percentile_approx("x", [i / CELLS for i in range(1, CELLS)], 10 * CELLS).alias("cuts"))
     counts = counts.join(F.broadcast(cuts), "feature").withColumn(
         "cell", F.size(F.filter("cuts", lambda cut: cut < F.col("x")))).drop("cuts")
