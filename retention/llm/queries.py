@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from retention.llm import fingerprints
 from retention.llm.byte_repeats import remove_repeated_bytes
-from retention.llm.exact_dedup import exact_duplicates
+from retention.llm.exact_dedup import collapsed, exact_duplicates
 from retention.llm.licenses import scan_licenses
 from retention.llm.main_text import extract_main_text
 from retention.llm.near_dedup import near_duplicates
@@ -109,7 +109,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages that stand earlier."""
     found = remove_repeated_passages(_table(spark, tables_dir, "documents"))
-    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    words = F.trim(collapsed(F.col("kept")))  # joined by one space
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,12 +28,13 @@ class _Parsed(NamedTuple):
     offsets: np.ndarray
     words: Words
     data: np.ndarray
+    lines: np.ndarray  # first byte of each text
 
 
 def _parse(text: pa.ChunkedArray) -> _Parsed:
     data, offsets = flat_utf8(text)
     words = words_of(data, offsets)
-    return _Parsed(words.codes, words.offsets, words, data)
+    return _Parsed(words.codes, words.offsets, words, data, offsets)
 
 
 def _factors(first: np.ndarray, last: np.ndarray, window: int, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -54,7 +55,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, id_col:
     in a document with a smaller id, or before it in the same document.
 
     Words are runs of anything but ASCII white space.  Returns for each row
-    ``doc_id``, ``n_words``, ``kept`` (the words left, joined by one space),
+    ``doc_id``, ``n_words``, ``kept`` (the text without these passages, and
+    otherwise byte for byte as it was, with its line breaks and indentation),
     ``factors`` (start and length in words, may overlap), ``n_removed`` and
     ``rest``, the column given under that name.  A null text has no words.
     Rows without an id come last; rows that share an id count as documents one
@@ -64,27 +66,21 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, id_col:
         words, offsets = parsed.words, parsed.offsets
         starts, ends = _factors(first, last, window, offsets)
         cut = covered(len(words.codes), starts, ends)
-        # A kept word takes a byte more, for the space after it.
-        sizes = np.where(cut, 0, words.ends - words.starts + 1)
-        places = np.append(0, np.cumsum(sizes))
-        data = np.full(places[-1], 32, np.uint8)
-        keep, inside = ~cut, np.ones(places[-1], bool)
-        inside[places[1:][keep] - 1] = False
-        taken = covered(len(parsed.data), words.starts[keep], words.ends[keep])
-        data[inside] = parsed.data[taken]
-        lines = places[offsets]
-        filled = np.diff(lines) > 0
-        # Without the space after a document's last word.
-        drop = np.ones(len(data), bool)
-        drop[lines[1:][filled] - 1] = False
-        lines = lines - np.append(0, np.cumsum(filled))
+        # White space goes only between two words that both go.
+        first_word = np.zeros(len(cut) + 1, bool)
+        first_word[offsets] = True
+        follows = np.append(cut[1:], False)[:len(cut)] & ~first_word[1:]
+        until = np.where(follows, np.append(words.starts[1:], 0)[:len(cut)], words.ends)
+        gone = np.append(0, np.cumsum(np.where(cut, until - words.starts, 0)))
+        data = parsed.data[~covered(len(parsed.data), words.starts[cut], until[cut])]
+        lines = parsed.lines - gone[offsets]
         spans = np.searchsorted(starts, offsets)
         base = np.repeat(offsets[:-1], np.diff(spans))
         factors = pa.StructArray.from_arrays([pa.array(starts - base), pa.array(ends - starts)], ["start", "length"])
         removed = np.append(0, np.cumsum(cut))[offsets]
         return pa.table({
             "doc_id": rows["given_id"], "n_words": pa.array(np.diff(offsets)), "n_removed": pa.array(np.diff(removed)),
-            "kept": text_column(data[drop], lines), "factors": pa.ListArray.from_arrays(pa.array(spans, pa.int32()), factors),
+            "kept": text_column(data, lines), "factors": pa.ListArray.from_arrays(pa.array(spans, pa.int32()), factors),
             "rest": rows["rest"]})
 
     kind = "int" if rest is None else documents.select(rest.alias("rest")).schema["rest"].dataType.simpleString()

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import cut_repeated_passages
 from retention.llm import repeats
 from retention.llm.byte_repeats import remove_repeated_bytes
 from retention.llm.word_repeats import remove_repeated_passages
@@ -45,13 +46,18 @@ def cut_words(rows: list[tuple], window: int) -> dict:
     seen: set[tuple] = set()
     out = {}
     for doc_id, text, *_ in sorted(rows):
-        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        found = list(re.finditer(r"[^\x20\x09-\x0D]+", text or ""))
+        words = [w[0] for w in found]
         cut: set[int] = set()
         for i in range(len(words) - window + 1):
             passage = tuple(words[i:i + window])
             cut |= set(range(i, i + window)) if passage in seen else set()
             seen.add(passage)
-        out[doc_id] = (len(words), len(cut), " ".join(w for i, w in enumerate(words) if i not in cut))
+        kept, end = "", 0
+        for i in sorted(cut):
+            kept += "" if i - 1 in cut else (text or "")[end:found[i].start()]
+            end = found[i].end()
+        out[doc_id] = (len(words), len(cut), " ".join(w for i, w in enumerate(words) if i not in cut), kept + (text or "")[end:])
     return out
 
 
@@ -64,7 +70,7 @@ def test_repeated_bytes_and_passages(spark, monkeypatch, block_bytes):
     found = remove_repeated_bytes(documents, 50).collect()
     assert {r.doc_id: (r.n_bytes, sum(s.length for s in r.removed), len(r.removed), bytes(r.kept)) for r in found} == cut_bytes(rows, 50)
     found = remove_repeated_passages(documents, 20).collect()
-    assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == cut_words(rows, 20)
+    assert {r.doc_id: (r.n_words, r.n_removed, " ".join(r.kept.split()), r.kept) for r in found} == cut_words(rows, 20)
 
 
 def test_rows_without_id_and_empty_tables(spark):
@@ -76,3 +82,11 @@ def test_rows_without_id_and_empty_tables(spark):
     assert kept == [(False, ""), (False, text), (True, ""), (True, "")]
     assert remove_repeated_bytes(documents.limit(0)).count() == 0
     assert remove_repeated_passages(documents.limit(0)).count() == 0
+
+
+def test_cut_texts_keep_their_layout(spark):
+    passage = " ".join(f"word{i}" for i in range(25))
+    code = "def f():\n\n    return 1\t# one\n"
+    documents = spark.createDataFrame([(1, f"{passage}\n"), (2, code), (3, f"First.\n\n{passage}\n\n  Last.\n")], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in cut_repeated_passages(spark, documents, "").collect()}
+    assert found == {1: f"{passage}\n", 2: code, 3: "First.\n\n\n\n  Last.\n"}
