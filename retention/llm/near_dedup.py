@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +19,15 @@ SIMILARITY = 0.8
 #: Bands of samples.  Texts of similarity 0.8 share a band with a probability
 #: of 1 - (1 - 0.8**4)**12 = 0.998.
 BANDS, ROWS = 12, 4
-#: Buckets in which the documents of words are counted; bounds what tasks get.
+#: Buckets in which the documents of words or shingles are counted; bounds what tasks get.
 WORD_BUCKETS = 1 << 16
-#: Texts in a bucket before it is split further.
+#: Texts in a bucket before it is split, and searched a second time.
 BUCKET_TEXTS = 256
 _COUNTERS = 16
+#: Ids that are sent to all tasks, so that the texts needn't be shuffled to find theirs.
+SENT_IDS = 1 << 20
+#: Share by which bounds on sums of weights are loosened for rounding.
+_ROUNDING = 1e-6
 
 
 def _word_codes(text: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,8 +36,16 @@ def _word_codes(text: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return words.codes, words.offsets
 
 
-def word_weights(documents: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Inverse document frequency of words, by hashed bucket, over all texts.
+def _shingle_codes(text: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed shingles of texts, and offsets."""
+    codes, offsets = _word_codes(text)
+    grams = [gram_hashes(codes[low:high], min(SHINGLE, high - low)) if low < high else codes[:0]
+             for low, high in zip(offsets[:-1], offsets[1:])]
+    return np.concatenate([codes[:0], *grams]), np.cumsum([0, *map(len, grams)])
+
+
+def _document_counts(texts: DataFrame, codes_of: Callable) -> tuple[int, np.ndarray]:
+    """Number of texts, and in how many of them the codes of each hashed bucket are.
 
     Tasks count into tables of fixed size, which are added up in a few groups;
     the driver gets 16 tables of 512 KB, whatever the size of the corpus.
@@ -41,7 +53,7 @@ def word_weights(documents: DataFrame, text_col: str = "text") -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, total, group = np.zeros(WORD_BUCKETS, np.int64), 0, 0
         for batch in batches:
-            codes, offsets = _word_codes(batch.column(0))
+            codes, offsets = codes_of(batch.column(0))
             document = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
             pairs = np.unique(document * WORD_BUCKETS + (codes % np.uint64(WORD_BUCKETS)).astype(np.int64))
             counts += np.bincount(pairs % WORD_BUCKETS, minlength=WORD_BUCKETS)
@@ -55,9 +67,14 @@ def word_weights(documents: DataFrame, text_col: str = "text") -> np.ndarray:
         return pa.table({"part": rows["part"][:1], "total": [pc.sum(rows["total"]).as_py()], "counts": [counts.tobytes()]})
 
     schema = "part int, total long, counts binary"
-    tables = documents.select(text_col).mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
-    total = sum(r.total for r in tables)
+    tables = texts.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
     counts = sum((np.frombuffer(r.counts, np.int64) for r in tables), np.zeros(WORD_BUCKETS, np.int64))
+    return sum(r.total for r in tables), counts
+
+
+def word_weights(documents: DataFrame, text_col: str = "text") -> np.ndarray:
+    """Inverse document frequency of words, by hashed bucket, over all texts."""
+    total, counts = _document_counts(documents.select(text_col), _word_codes)
     return np.log1p(total / np.maximum(counts, 1)).astype(np.float32)
 
 
@@ -152,6 +169,76 @@ def _verify(weights: np.ndarray, threshold: float):
     return verify
 
 
+def _rare_shingles(weights: np.ndarray, counts: np.ndarray, threshold: float):
+    """Each text's shingles, rarest first, for as long as all that two similar
+    texts share may still follow; with the weight of the text (``size``) and of
+    the shingle and those after it (``rest``)."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, offsets = _word_codes(batch.column(2))
+            keys, sizes, rests = [np.zeros(0, np.uint64)], [np.zeros(0)], [np.zeros(0)]
+            for low, high in zip(offsets[:-1], offsets[1:]):
+                grams, weight = _shingles(codes[low:high], weights)
+                order = np.lexsort((grams, counts[grams % np.uint64(WORD_BUCKETS)]))
+                rest = np.cumsum(weight[order][::-1], dtype=np.float64)[::-1]
+                size = rest[:1].sum()
+                rest = rest[rest >= threshold * size * (1 - _ROUNDING)]
+                keys.append(grams[order[:len(rest)]])
+                sizes.append(np.full(len(rest), size))
+                rests.append(rest)
+            row = pa.array(np.repeat(np.arange(batch.num_rows), [len(k) for k in keys[1:]]))
+            yield pa.record_batch(
+                [batch.column(0).take(row), batch.column(1).take(row), pa.array(np.concatenate(keys).view(np.int64)),
+                 pa.array(np.concatenate(sizes)), pa.array(np.concatenate(rests))], ["text_id", "class_id", "key", "size", "rest"])
+    return choose
+
+
+def _similar_pairs(weights: np.ndarray, threshold: float):
+    """The pairs of texts (a, b, text, other) that are similar."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (one, i), (other, j) = _word_codes(batch.column(2)), _word_codes(batch.column(3))
+            near = [similarity(_shingles(one[i[k]:i[k + 1]], weights), _shingles(other[j[k]:j[k + 1]], weights)) >= threshold
+                    for k in range(batch.num_rows)]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+    return compare
+
+
+def _links_between_classes(rows: DataFrame, crowded: DataFrame, classes: DataFrame, weights: np.ndarray,
+                           threshold: float) -> DataFrame:
+    """All links between texts of crowded buckets (leader, text_id) that are in
+    different classes so far.
+
+    Texts of weights A and B are similar when they share t / (1 + t) (A + B).
+    With shingles in one order for all texts, what two texts share begins with
+    a shingle from which on both still have that much.  So pairs are looked up
+    by such shingles, and no similar pair is missed.  As the order is rarest
+    first, wording that all texts of a bucket have in common seldom brings two
+    together.  Buckets that are one class already have no links to find.
+    """
+    members = crowded.select("leader", "text_id").union(crowded.select("leader", F.col("leader"))).distinct()
+    classed = materialize(members.join(classes, members.text_id == classes.id, "left").select(
+        "leader", "text_id", F.coalesce("label", "text_id").alias("class_id")))
+    several = classed.groupBy("leader").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low < high")
+    wanted = materialize(classed.join(several, "leader", "left_semi").select("text_id", "class_id").distinct())
+    if wanted.count() <= SENT_IDS:
+        wanted = F.broadcast(wanted)
+    texts = materialize(rows.join(wanted, rows.doc_id == wanted.text_id).select("text_id", "class_id", "text"))
+    _, counts = _document_counts(texts.select("text"), _shingle_codes)
+    entries = materialize(texts.mapInArrow(
+        _rare_shingles(weights, counts, threshold), "text_id long, class_id long, key long, size double, rest double"))
+    share = threshold / (1 + threshold) * (1 - _ROUNDING)
+    # The lighter text of a pair has twice its own share left at least.
+    light, heavy = entries.filter(F.col("rest") >= 2 * share * F.col("size")).alias("light"), entries.alias("heavy")
+    pairs = light.join(heavy, F.expr(
+        "light.key = heavy.key and light.class_id <> heavy.class_id and light.size <= heavy.size "
+        f"and least(light.rest, heavy.rest) >= {share!r}D * (light.size + heavy.size)")).select(
+        F.least("light.text_id", "heavy.text_id").alias("a"), F.greatest("light.text_id", "heavy.text_id").alias("b")).distinct()
+    one, other = texts.select(F.col("text_id").alias("a"), "text"), texts.select(F.col("text_id").alias("b"), F.col("text").alias("other"))
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "text", "other").mapInArrow(
+        _similar_pairs(weights, threshold), "a long, b long")
+
+
 def connected_classes(links: DataFrame) -> DataFrame:
     """The smallest id that each id in the links (a, b) is connected to.
 
@@ -180,9 +267,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     punctuation), weighted by TF-IDF.  Samples put similar texts into common
     buckets.  There, each text is compared with the groups found so far, and
     with one after another of a group's members until one is similar.  Links
-    join to classes.  Equal texts are one text throughout, and buckets of many
-    different texts are split by further samples, each part with the bucket's
-    first text.
+    join to classes.  Equal texts are one text throughout.  Buckets of many
+    different texts are first split by further samples, each part with the
+    bucket's first text; what is then still in different classes is searched
+    again for similar pairs, by rare shingles and without missing any.
 
     Returns ``doc_id``, ``class_id`` (the smallest id of the class) and
     ``kept`` (whether the row is the one to keep).  Null and wordless texts
@@ -205,13 +293,18 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     shares = (F.col("size") / (4 * BUCKET_TEXTS)).cast("long") + 1
     part = F.when(many, F.xxhash64("next", F.pmod(F.xxhash64("text_id"), shares))).otherwise(0)
     members = materialize(keys.join(buckets, "key").filter("text_id <> leader").select(
-        "leader", part.alias("part"), "text_id").distinct())
+        "leader", part.alias("part"), "text_id", many.alias("crowded")).distinct())
     leaders = members.select("leader", "part").distinct().withColumn("text_id", F.col("leader"))
-    wanted = members.withColumn("is_leader", F.lit(False)).unionByName(leaders.withColumn("is_leader", F.lit(True)))
+    wanted = members.drop("crowded").withColumn("is_leader", F.lit(False)).unionByName(leaders.withColumn("is_leader", F.lit(True)))
     # One row of each wanted text, then to its buckets.
     found = rows.join(wanted, rows.doc_id == wanted.text_id).select("leader", "part", "doc_id", "is_leader", "text")
     links = found.groupBy("leader", "part").applyInArrow(_verify(weights, threshold), "a long, b long")
     classes = connected_classes(links)
+    crowded = members.filter("crowded")
+    if crowded.limit(1).count():
+        more = materialize(_links_between_classes(rows, crowded, classes, weights, threshold))
+        if more.limit(1).count():
+            classes = connected_classes(classes.select(F.col("id").alias("a"), F.col("label").alias("b")).union(more))
     classed = texts.join(classes, texts.text_id == classes.id, "left").select(
         "content", F.coalesce("label", "text_id").alias("class_id"))
     own = F.when(usable, F.col("class_id")).otherwise(F.col("doc_id"))

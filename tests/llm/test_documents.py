@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retention.llm import fingerprints
+from retention.llm import fingerprints, near_dedup
 from retention.llm.exact_dedup import exact_duplicates
 from retention.llm.licenses import scan_licenses
 from retention.llm.main_text import blocks_of, extract_main_text
@@ -106,6 +106,16 @@ def test_near_duplicates_hold_chains_together(spark):
     assert {r.class_id for r in found} == {0} and [r.doc_id for r in found if r.kept] == [0]
 
 
+def test_near_duplicates_among_form_letters(spark, monkeypatch):
+    """Letters of one form are at most 0.79 alike, and every two of them 0.82:
+    all pairs are found, also where the letters crowd a bucket."""
+    monkeypatch.setattr(near_dedup, "BUCKET_TEXTS", 8)
+    form = [f"word{i}" for i in range(300)]
+    own = [[f"pair{i // 2}x{j}" for j in range(3)] + [f"own{i}x{j}" for j in range(3)] for i in range(120)]
+    letters = table(spark, [" ".join(form[:150] + words + form[150:]) for words in own])
+    assert {r.doc_id: r.class_id for r in near_duplicates(letters).collect()} == {i: i // 2 * 2 for i in range(120)}
+
+
 def test_fingerprints_and_next_rows(spark):
     texts = [" ".join(f"w{(i * j) % 97}" for j in range(1, 200)) for i in range(1, 6)] + [None, "", "one two", "one two"]
     rows = table(spark, texts).withColumn("text", F.coalesce("text", F.lit(""))).withColumn(
