@@ -142,6 +142,14 @@ def test_main_text(spark):
     assert found == {0: "0 has own text", 1: "1 has own text", 2: "2 has own text", 7: "A & title\n\nOne two bolder\n\nThree <4>", 8: "", 9: ""}
 
 
+def test_posts_outside_article_elements_keep_their_text(spark):
+    bodies = ['<div>The post itself</div><article class="comment">Nice</article>',
+              '<div>Another post</div><section id="comments"><article>Nice</article></section>',
+              "<!-- <article> --><div>A third one</div>"]
+    pages = spark.createDataFrame([(i, "https://blog.example/", b) for i, b in enumerate(bodies)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {0: "The post itself", 1: "Another post", 2: "A third one"}
+
+
 def test_license_notices(spark):
     texts = ["Some text.\nReleased under the MIT License.", "a license to kill", None, "",
              "x " * 500 + "This work is licensed under the GNU General Public License, version 3. " + "y " * 9 + "Licensed under CC BY-NC 4.0."]
