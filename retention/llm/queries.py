@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retention.llm import fingerprints
 from retention.llm.byte_repeats import remove_repeated_bytes
+from retention.llm.collocations import collocations
 from retention.llm.exact_dedup import collapsed, exact_duplicates
 from retention.llm.licenses import scan_licenses
 from retention.llm.main_text import extract_main_text
@@ -116,3 +117,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in each document."""
     return scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together."""
+    return collocations(_table(spark, tables_dir, "documents"))
