@@ -11,7 +11,7 @@ import pyarrow as pa
 from retention.llm.arrays import flat_utf8
 
 #: Bytes of text that are split at a time (a longer text is split alone).
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 3_000_000
 
 
 class WordList(NamedTuple):
