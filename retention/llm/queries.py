@@ -15,6 +15,7 @@ from retention.llm.licenses import scan_licenses
 from retention.llm.main_text import extract_main_text
 from retention.llm.near_dedup import near_duplicates
 from retention.llm.packing import pack_documents
+from retention.llm.periodic_runs import periodic_runs
 from retention.llm.sentencepieces import encode_documents
 from retention.llm.toxicity import fit_toxicity, label_sample, score_toxicity
 from retention.llm.word_repeats import remove_repeated_passages
@@ -122,3 +123,17 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each language's phrases whose words belong together."""
     return collocations(_table(spark, tables_dir, "documents"))
+
+
+def strongest_runs(documents: DataFrame) -> DataFrame:
+    """Runs of repeated words in each document: their number, the one with the
+    most periods, and digests of all runs and of the text without them."""
+    found = periodic_runs(documents.select("doc_id", "text"))
+    runs = F.col("repeats.runs")
+    more = lambda run, best: run["length"] * best["period"] > best["length"] * run["period"]
+    best = F.reduce(runs, F.get(runs, 0), lambda best, run: F.when(more(run, best), run).otherwise(best))
+    lines = F.transform(runs, lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return (found.withColumns({"best": best, "lines": F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")})
+            .select("doc_id", F.size(runs).cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    F.sha2("lines", 256).alias("runs_sha256"), F.sha2("repeats.collapsed", 256).alias("collapsed_sha256")))
