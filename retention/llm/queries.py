@@ -16,12 +16,15 @@ from retention.llm.main_text import extract_main_text
 from retention.llm.near_dedup import near_duplicates
 from retention.llm.packing import pack_documents
 from retention.llm.periodic_runs import periodic_runs
+from retention.llm.quality import fit_quality, score_quality
 from retention.llm.sentencepieces import encode_documents
 from retention.llm.toxicity import fit_toxicity, label_sample, score_toxicity
 from retention.llm.word_repeats import remove_repeated_passages
 
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
+#: Score from which a document counts as good.
+GOOD = 0.3
 
 
 def share_package(spark: SparkSession) -> None:
@@ -137,3 +140,12 @@ def strongest_runs(documents: DataFrame) -> DataFrame:
             .select("doc_id", F.size(runs).cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
                     F.expr("1000 * best.length div best.period").alias("exponent_milli"),
                     F.sha2("lines", 256).alias("runs_sha256"), F.sha2("repeats.collapsed", 256).alias("collapsed_sha256")))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document; labels of a fifth are never learned from."""
+    documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    tested = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    network = fit_quality(documents, labels.filter(~tested))
+    return score_quality(documents.select("doc_id", "text"), network).select(
+        "doc_id", tested.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
