@@ -226,7 +226,8 @@ def collocations(documents: DataFrame, least: int = 10, top: int = 2000, text_co
     cuts = cuts.withColumns({"above": F.lit(1_000_000).cast("decimal(7,0)") * (exact("a") * exact("a")), "below": exact("l") * exact("r")})
     lowest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(F.expr("above div below").alias("score"), "cut", "l", "r")).alias("at"))
 
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = (lowest.select("lang", "phrase", "a", "at.l", "at.r", "at.score")
-              .withColumn("rank", F.row_number().over(best).cast("long")).filter(F.col("rank") <= top))
-    return ranked.join(languages, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    scored = lowest.select("lang", "phrase", "a", "at.l", "at.r", "at.score", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)).alias("share"))
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    for keys in (["lang", "share"], ["lang"]):  # the best of each share first, so that no task orders a whole language
+        scored = scored.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).filter(F.col("rank") <= top)
+    return scored.join(languages, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
