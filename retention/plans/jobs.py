@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retention import ANCHOR_MODEL
 from retention.functions.columns import percent
-from retention.operators import cleaning, deciles, evaluation, scores
+from retention.operators import calibration, cleaning, deciles, evaluation, scores, versions
 from retention.plans.backtest import backtest_rows
 from retention.session import materialize, new_work_dir
 from retention.sources import read_table
@@ -152,3 +152,41 @@ def latest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the score log into a current-score table and return the table."""
     table = f"{new_work_dir(spark, 'scores')}/current"
     return merge_score_batch(spark, table, read_table(spark, tables_dir, "score_log"), 0)
+
+
+def run_customer_versions(spark: SparkSession, tables_dir: str, output_dir: str, mode: str = "error") -> DataFrame:
+    """Write the labelled history as ``customer_versions``, to look up any
+    customer as known at any time (see :func:`versions.versions_as_of`)."""
+    found = versions.customer_versions(read_table(spark, tables_dir, "churn_history"))
+    return write_table(found, f"{output_dir}/customer_versions", mode)
+
+
+def customer_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of each customer with validity periods, written to a fresh folder."""
+    return run_customer_versions(spark, tables_dir, new_work_dir(spark, "versions"))
+
+
+def run_calibrate_scores(spark: SparkSession, tables_dir: str, output_dir: str, curves_dir: str | None = None,
+                         mode: str = "error") -> DataFrame:
+    """Correct each model's current scores by what its customers did.
+
+    Fits one curve for each model on its backtest and saves them as ``curves``;
+    with ``curves_dir``, curves saved by an earlier run are used instead and
+    no outcomes are read.  Writes and returns ``calibrated_scores``
+    (model_name, customer_id, score, calibrated).
+    """
+    current = materialize(scores.latest_scores(read_table(spark, tables_dir, "score_log")).select("model_name", "customer_id", "score"))
+    if curves_dir:
+        names = [r.model_name for r in current.select("model_name").distinct().collect()]
+        curves = calibration.load_curves(spark, curves_dir, names)
+    else:
+        labels = scores.current_outcomes(read_table(spark, tables_dir, "churn_outcomes")).select("customer_id", "label")
+        curves = calibration.fit_curves(materialize(current.join(labels, "customer_id")))
+        calibration.save_curves(curves, f"{output_dir}/curves", mode == "overwrite")
+    return write_table(calibration.calibrate_scores(current, curves), f"{output_dir}/calibrated_scores", mode)
+
+
+def calibrate_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current scores corrected by observed outcomes, with the curves saved in
+    a fresh folder."""
+    return run_calibrate_scores(spark, tables_dir, new_work_dir(spark, "calibration"))
