@@ -7,9 +7,10 @@ which makes day, hour and week boundaries UTC whatever the session time zone.
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retention import FEATURES
@@ -91,6 +92,15 @@ def utc_hour_start(ts: Column | str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
+def before(rows: DataFrame, time_col: str, cut: datetime) -> DataFrame:
+    """Rows from strictly before ``cut`` (an aware datetime), wherever they sit
+    in the file; the filter is pushed into the Parquet scan."""
+    if cut.tzinfo is None:
+        raise ValueError("the cut must carry a time zone")
+    micros = round(cut.timestamp() * MICROS_PER_SECOND)
+    return rows.filter(F.col(time_col) < F.timestamp_micros(F.lit(micros)))
+
+
 def whole_seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Seconds from ``earlier`` to ``later``, rounded down."""
     diff = F.unix_micros(col_or_name(later)) - F.unix_micros(col_or_name(earlier))

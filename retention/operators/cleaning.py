@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retention import FEATURES
-from retention.functions.columns import features_usable
+from retention.functions.columns import before, features_usable
 
 ATTRIBUTES = ("name", "age", "total_purchase", "account_manager", "years",
               "num_sites", "location", "company")
@@ -118,12 +118,8 @@ def split_training_input(assessed: DataFrame) -> tuple[DataFrame, DataFrame, Dat
 
 
 def history_as_of(history: DataFrame, cut: datetime) -> DataFrame:
-    """Rows exported strictly before ``cut`` (an aware datetime), wherever
-    they sit in the file; the filter is pushed into the Parquet scan."""
-    if cut.tzinfo is None:
-        raise ValueError("the cut must carry a time zone")
-    micros = round(cut.timestamp() * 1_000_000)
-    return history.filter(F.col("extracted_at") < F.timestamp_micros(F.lit(micros)))
+    """Rows exported strictly before ``cut`` (an aware datetime)."""
+    return before(history, "extracted_at", cut)
 
 
 def history_counts(history: DataFrame) -> DataFrame:

@@ -55,18 +55,26 @@ def training_frame(clean: DataFrame, features=FEATURES) -> DataFrame:
     return clean.select("customer_id", *features, F.col("churn").cast("double").alias("label"))
 
 
-#: Partitions of the training rows; one task trains on each.
+#: One task trains on each partition of the training rows: few rows are dealt
+#: to this many, and more rows to more, with about this many in each.
 TRAINING_PARTITIONS = 16
+PARTITION_ROWS = 250_000
 
 
-def fit_churn_model(clean: DataFrame, classifier, features=FEATURES,
-                    partitions: int = TRAINING_PARTITIONS) -> PipelineModel:
-    """Fit scaling and the classifier on clean labelled rows.
+def training_partitions(rows: int) -> int:
+    """Partitions for a number of training rows, whatever the cluster."""
+    return max(TRAINING_PARTITIONS, -(-rows // PARTITION_ROWS))
+
+
+def fit_churn_model(clean: DataFrame, classifier, features=FEATURES) -> PipelineModel:
+    """Fit scaling and the classifier on clean labelled rows, which are read
+    twice and so should be stored.
 
     Sampling depends on how rows are dealt into partitions and on their order.
     Both are fixed here, so the same rows and seed give the same model on any
     number of cores and for any layout of the input files.
     """
+    partitions = training_partitions(clean.count())
     data = training_frame(clean, features).repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
     return churn_pipeline(classifier, features).fit(data)
 

@@ -12,13 +12,15 @@ from __future__ import annotations
 import json
 import logging
 import time
+from datetime import datetime, timezone
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retention import CONFIGURED_CUTOFF, TARGET_FRACTION
-from retention.operators import evaluation, models, tuning
+from retention import CONFIGURED_CUTOFF, FEATURES, TARGET_FRACTION
+from retention.functions.columns import before
+from retention.operators import evaluation, models, reasons, tuning
 from retention.operators.cleaning import ATTRIBUTES
 from retention.operators.deciles import top_fraction
 from retention.operators.ranking import rank_by_risk
@@ -100,6 +102,12 @@ def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.score_customers(model, models.training_frame(clean)).select("customer_id", "score")
 
 
+def churn_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each feature raises or lowers each new customer's churn risk."""
+    model = models.fit_churn_model(materialize(clean_history(spark, tables_dir, FEATURES)), models.logistic_classifier())
+    return reasons.churn_reasons(model, arrivals(spark, tables_dir).filter(F.col("valid")))
+
+
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impurity importance of each feature in the production forest."""
     model = models.load_model(f"{trained_model_dir(spark, tables_dir)}/model")
@@ -113,6 +121,56 @@ def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.score_customers(model, valid, cutoff=0.5)
 
 
+# --- retraining --------------------------------------------------------------
+
+def run_retrain_with_outcomes(spark: SparkSession, tables_dir: str, old_model_dir: str, output_dir: str, cut: datetime,
+                              cutoff: float = CONFIGURED_CUTOFF, fraction=TARGET_FRACTION, mode: str = "error") -> DataFrame:
+    """Train on the outcomes observed before ``cut`` too, and keep the new
+    model if it beats the old one.
+
+    The new model has the production settings and learns from the labelled
+    history and from all valid arrivals whose outcome was known at the cut.
+    Both models then score the arrivals whose outcome came later, whom neither
+    has seen.  Writes their scores as ``test_scores``, both ROC areas and which
+    model was kept as ``report``, the better model (the old one on a tie) as
+    ``model`` and, for scoring, its parameters with the cutoff and targeting
+    fraction as ``model_params.json``.  Returns the test scores.
+    """
+    outcomes = read_table(spark, tables_dir, "churn_outcomes")
+    valid = materialize(arrivals(spark, tables_dir).filter(F.col("valid")).select("customer_id", *FEATURES))
+    known = materialize(current_outcomes(before(outcomes, "observed_at", cut)).select("customer_id", F.col("label").alias("churn")))
+    learned = clean_history(spark, tables_dir, FEATURES).select("customer_id", *FEATURES, "churn").unionByName(valid.join(known, "customer_id"))
+    fitted = {"old": models.load_model(old_model_dir), "new": models.fit_churn_model(materialize(learned), models.forest_classifier())}
+
+    tested = valid.join(known, "customer_id", "left_anti").join(current_outcomes(outcomes).select("customer_id", "label"), "customer_id")
+    for name, model in fitted.items():
+        own = models.score_customers(model, tested, keep=tested.columns)
+        tested = own.withColumnRenamed("score", f"{name}_score").drop("probability", "prediction")
+    tested = write_table(tested.select("customer_id", "label", "old_score", "new_score"), f"{output_dir}/test_scores", mode)
+
+    scored = tested.select("label", F.explode(F.create_map(F.lit("old"), "old_score", F.lit("new"), "new_score")).alias("model_name", "score"))
+    areas = {r.model_name: r for r in evaluation.auc_exact(scored).collect()}
+    auc = lambda name: areas[name].auc if name in areas and areas[name].auc is not None else 0.0
+    kept = "new" if auc("new") > auc("old") else "old"
+    report = [(name, areas[name].n if name in areas else 0, areas[name].auc if name in areas else None, name == kept) for name in fitted]
+    write_table(spark.createDataFrame(report, "model_name string, customers long, auc double, kept boolean"), f"{output_dir}/report", mode)
+    models.save_model(fitted[kept], f"{output_dir}/model", mode == "overwrite")
+    params = {"model_algorithm": tuning.FOREST, **models.PRODUCTION_FOREST, "threshold": cutoff, "decile": float(fraction)}
+    spark.createDataFrame([params], _PARAMS_SCHEMA).coalesce(1).write.mode(mode).json(f"{output_dir}/model_params.json")
+    log.info("kept the %s model; test areas: old %.4f, new %.4f", kept, auc("old"), auc("new"))
+    return tested
+
+
+#: Outcomes observed from this moment on test a retrained model.
+RETRAINING_CUT = datetime(2026, 5, 1, tzinfo=timezone.utc)
+
+
+def retrain_with_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Old and retrained model's scores of customers whom neither has seen."""
+    return run_retrain_with_outcomes(spark, tables_dir, f"{trained_model_dir(spark, tables_dir)}/model",
+                                     new_work_dir(spark, "retrain"), RETRAINING_CUT)
+
+
 # --- scoring and targeting -------------------------------------------------
 
 def run_score_and_target_job(spark: SparkSession, tables_dir: str, model_dir: str,
