@@ -101,3 +101,50 @@ def purchases_at_risk(arrivals: DataFrame, scores: DataFrame) -> DataFrame:
                      F.sum("amount").alias("purchases"), F.sum(F.col("score") * F.col("amount")).alias("at_risk")))
     return (per_name.groupBy(loose_key_udf("company").alias("company_key"))
             .agg(F.sum("customers").alias("customers"), *[F.sum(c).alias(c) for c in sums]))
+
+
+def _distinct_contacts(contacts: DataFrame) -> DataFrame:
+    return contacts.groupBy("customer_id", "contacted_at").agg(F.max("channel").alias("channel"))
+
+
+def scores_at_contact(contacts: DataFrame, score_log: DataFrame) -> DataFrame:
+    """For each contact and each model in the log, the customer's latest score
+    at that time (the largest, where several were written at once).
+
+    Contacts and scores of a customer are put in order once, and each contact
+    takes the last score before it, so the work grows with the rows however
+    often one customer is contacted and scored.  The models' names are the
+    only rows that reach the driver.
+    """
+    models = [F.lit(r.model_name) for r in score_log.select("model_name").distinct().collect()]
+    score = F.get("probability", 1)
+    written = (score_log.filter(score.isNotNull()).groupBy("customer_id", "model_name", "scored_at").agg(F.max(score).alias("score"))
+               .select("customer_id", "model_name", F.col("scored_at").alias("at"), F.struct("scored_at", "score").alias("known")))
+    asked = (_distinct_contacts(contacts).withColumn("contact", F.struct("contacted_at", "channel"))
+             .select("customer_id", F.explode(F.array(*models).cast("array<string>")).alias("model_name"), F.col("contacted_at").alias("at"), "contact"))
+    both = written.unionByName(asked, allowMissingColumns=True)
+    so_far = Window.partitionBy("customer_id", "model_name").orderBy("at", F.col("contact").isNotNull())
+    found = both.withColumn("known", F.last("known", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+    return found.filter(F.col("contact").isNotNull()).select(
+        "customer_id", "contact.contacted_at", "model_name", "contact.channel", "known.scored_at", "known.score")
+
+
+def contact_campaigns(contacts: DataFrame, outcomes: DataFrame, days: int = 7) -> DataFrame:
+    """Each customer's contacts in campaigns of successive attempts, and what
+    the customer did afterwards.
+
+    A contact more than ``days`` times 24 hours after the one before starts a
+    new campaign.  ``channels`` are trimmed, in lower case and in order.
+    ``churned`` is null unless the current outcome was observed after the last
+    attempt.
+    """
+    by_time = Window.partitionBy("customer_id").orderBy("contacted_at")
+    gap = F.unix_micros("contacted_at") - F.lag(F.unix_micros("contacted_at")).over(by_time)
+    starts = F.when(gap.isNull() | (gap > days * MICROS_PER_DAY), 1).otherwise(0)
+    rows = _distinct_contacts(contacts).withColumn("starts", starts).withColumn("campaign", F.sum("starts").over(by_time).cast("int"))
+    channel = F.lower(F.regexp_replace("channel", r"(?U)^\s+|\s+$", ""))
+    campaigns = rows.groupBy("customer_id", "campaign").agg(
+        F.min("contacted_at").alias("started_at"), F.max("contacted_at").alias("ended_at"), F.count(F.lit(1)).alias("attempts"),
+        F.sort_array(F.collect_set(F.when(channel != "", channel))).alias("channels"))
+    after = F.when(F.col("observed_at") > F.col("ended_at"), F.col("label")).cast("int").alias("churned")
+    return campaigns.join(outcomes, "customer_id", "left").select(*campaigns.columns, after)

@@ -37,3 +37,13 @@ def purchases_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers and money each company's accounts are expected to lose."""
     scores = current_scores(spark, tables_dir).filter(F.col("model_name") == ANCHOR_MODEL)
     return followup.purchases_at_risk(arrivals(spark, tables_dir, ("company",)), scores)
+
+
+def scores_at_contact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each deployed model said of a customer when they were contacted."""
+    return followup.scores_at_contact(read_table(spark, tables_dir, "contact_log"), score_log(spark, tables_dir))
+
+
+def contact_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successive attempts to reach each customer, and the outcome after them."""
+    return followup.contact_campaigns(read_table(spark, tables_dir, "contact_log"), _outcomes(spark, tables_dir))

@@ -46,6 +46,7 @@ CHURN_OUTCOMES_SCHEMA = T.StructType([
 CONTACT_LOG_SCHEMA = T.StructType([
     T.StructField("customer_id", T.LongType()),
     T.StructField("contacted_at", T.TimestampType()),
+    T.StructField("channel", T.StringType()),
 ])
 
 # Scores written by deployed models: probability is [P(stay), P(churn)].

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from retention.operators import cleaning, models, scores
 from retention.sources import read_table
 from retention.sources.tables import CHURN_OUTCOMES_SCHEMA, NEW_CUSTOMERS_SCHEMA, SCORE_LOG_SCHEMA
-from retention.streaming import jobs
+from retention.streaming import batches, jobs
 from retention.streaming.batches import file_stream
 from tests.conftest import data_dir
 
@@ -130,3 +130,16 @@ def test_streaming_scores_equal_batch_scores(spark, small_model):
     quarantined = spark.read.parquet(f"{work}/quarantine")
     invalid = cleaning.ingest_arrivals(read_table(spark, data_dir(SCALE), "new_customers")).filter(~F.col("valid"))
     assert quarantined.count() == invalid.count()
+
+
+def test_merged_batches_give_the_same_table(spark, monkeypatch):
+    monkeypatch.setattr(batches, "MERGE_EVERY", 2)
+    files = split_into_files(f"{data_dir(SCALE)}/score_log.parquet", None, 7)
+    work = staged_run(spark, files, SCORE_LOG_SCHEMA,
+                      lambda s, w, c: jobs.start_latest_scores(s, f"{w}/out", c), first_files=4)
+    assert sorted(os.listdir(f"{work}/out/_merged")) == ["1", "3", "5"]
+    rows = batches.read_batches(spark, f"{work}/out")
+    read = {os.path.basename(os.path.dirname(r[0])) for r in rows.select(F.input_file_name()).distinct().collect()}
+    assert read == {"5", "batch_id=6"}
+    want = scores.latest_scores(read_table(spark, data_dir(SCALE), "score_log"))
+    assert _rows(jobs.current_score_table(spark, f"{work}/out"), want.columns) == _rows(want, want.columns)
