@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 
 import pytest
 
-from retention.plans import backtest, customers, jobs
+from retention.plans import backtest, customers, jobs, streams
 from retention.sources import table_path
 from retention.sources.tables import SCHEMAS
 
@@ -131,3 +131,57 @@ def test_curves(result):
     assert (pr[0.05], pr[0.35], pr[0.4]) == ((1.0, 0.5), (1.0, 2 / 3), (0.5, 1.0))
     metrics = {r[2]: r[3] for r in result(backtest.metric_by_threshold) if r[:2] == (FOREST, 0.4)}
     assert metrics == {"sensitivity": 0.5, "specificity": 1.0, "precision": 1.0, "recall": 0.5, "f1": pytest.approx(2 / 3)}
+
+
+def near(*values):
+    """The values as doubles that allow for rounding errors."""
+    return tuple(v if v is None else pytest.approx(v) for v in values)
+
+
+def by_key(rows, size):
+    """Rows as a dictionary from their first columns to the others."""
+    return {row[:size]: row[size:] for row in rows}
+
+
+def test_scaling_fitted_on_the_history(result):
+    """Age is 40 four times and 0 once, so its variance is 320; that of the
+    account manager (three of five) is 0.3; the other features are constant."""
+    def scaled(spark, folder):
+        return customers.fit_apply_features(spark, folder).selectExpr("customer_id", *(f"features[{i}] AS f{i}" for i in range(5)))
+    age = 5**0.5
+    assert by_key(result(scaled), 1) == {(11,): near(age, 0, 0.3**-0.5, 0, 0), (12,): near(age, 0, 0.3**-0.5, 0, 0), (14,): near(age, 0, 0, 0, 0)}
+
+
+def test_anchor_cutoff_holds_for_every_model(result):
+    """The forest finds both churners up to 0.35, and only one from 0.4 on."""
+    assert by_key(result(backtest.operating_point), 1) == {(FOREST,): near(0.35, 1, 0.5, 2 / 3, 1), (LOGIT,): near(0.35, 0, 1, 0, 0)}
+    assert by_key(result(backtest.model_scorecard), 1) == {
+        (FOREST,): (0.35, 0.75, 0.67, 1.0, 0.8, 0.88), (LOGIT,): (0.35, 0.0, 0.0, 0.0, 0.0, 0.0)}
+
+
+def test_random_targeting(result):
+    assert by_key(result(backtest.random_baseline), 2) == {
+        (model, 10 * d): near(d * churners / 10, 50, 10 * d, 1) for model, churners in ((FOREST, 2), (LOGIT, 1)) for d in range(1, 11)}
+
+
+def test_gain_side_by_side(result):
+    forest = [0, 0, 50, 50, 50, 50, 50, 100, 100, 100]
+    lift = [0, 0, 1.67, 1.25, 1, 0.83, 0.71, 1.25, 1.11, 1]
+    wanted = {(10 * d + 10,): near(forest[d], 100 * (d == 9), 10 * d + 10, lift[d], int(d == 9), 1) for d in range(10)}
+    assert by_key(result(backtest.gain_lift_comparison), 1) == {(0,): (0, 0, 0, None, None, None), **wanted}
+
+
+def test_monitoring(result):
+    filled = {row[:2]: row[2:] for row in result(backtest.calibration_by_decile) if row[2]}
+    assert filled == {(FOREST, 30): near(1, 0.9, 1, -0.1), (FOREST, 50): near(1, 0.4, 0, 0.4), (FOREST, 80): near(1, 0.4, 1, -0.6),
+                      (FOREST, 100): near(1, 0.1, 0, 0.1), (LOGIT, 50): near(1, 0.6, 0, 0.6), (LOGIT, 100): near(1, 0.2, 1, -0.8)}
+    assert by_key(result(backtest.score_drift_by_week), 2) == {
+        (FOREST, at(1, 12)): near(4, 0, 0.55, 0.1, 0.9, 0.75), (FOREST, at(1, 19)): near(2, 1, 0.4, 0.4, 0.4, 1),
+        (LOGIT, at(1, 12)): near(2, 0, 0.4, 0.2, 0.6, 1)}
+    assert result(backtest.model_agreement) == {(at(1, 5), 1, 1, 0, 0, 0.0), (at(1, 12), 1, 0, 1, 0, 0.0)}
+    assert result(customers.churn_by_segment_and_week) == {(1, at(1, 5), 2, 2, 1, 0.5), (0, at(1, 5), 1, 1, 1, 1.0), (0, at(1, 12), 1, 1, 0, 0.0)}
+
+
+def test_streamed_counts(result):
+    assert result(streams.stream_arrivals_hourly) == {(at(1, 5, 10), 1, 0), (at(1, 11, 9), 1, 0), (at(1, 11, 23), 1, 0), (at(1, 12), 1, 0)}
+    assert result(streams.stream_outcome_weekly) == {(at(2, 23), 4, 1, 3, 0), (at(3, 2), 1, 1, 0, 0), (at(3, 9), 1, 0, 0, 1)}
