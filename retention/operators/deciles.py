@@ -26,11 +26,12 @@ def _decile_of(rank: str = "rank", size: str = "n"):
     return ((F.lit(DECILES) * r + n - F.lit(1) - F.pmod(F.lit(DECILES) * r + n - F.lit(1), n)) / n).cast("int")
 
 
-def decile_tallies(scored: DataFrame, cutoff: float = 0.5) -> DataFrame:
+def decile_tallies(scored: DataFrame, cutoff: float = 0.5, stored: bool = False) -> DataFrame:
     """Per model and decile d = 1..10 (all ten, even for tiny models):
     n, p, prefix_rows and cumulative counts of churners, predicted
-    positives and prefix TP/FP/FN at ``cutoff``."""
-    ranked = rank_by_risk(scored, size_col="n")
+    positives and prefix TP/FP/FN at ``cutoff``.  ``stored``: the rows were
+    read from storage."""
+    ranked = rank_by_risk(scored, size_col="n", stored=stored)
     pred = F.col("score") > F.lit(cutoff)
     pos = F.col("label") == 1
     per_decile = ranked.groupBy("model_name", _decile_of().alias("d")).agg(

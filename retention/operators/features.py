@@ -64,31 +64,26 @@ def index_categories(df: DataFrame, columns=("location", "company")) -> DataFram
     return ranked.select("column", "value", "n", (F.col("__r") - F.lit(1)).cast("int").alias("code"))
 
 
-# Code tables up to this many values are broadcast to the join.
-BROADCAST_CODES = 1_000_000
+#: Code tables of at most this many bytes are broadcast to the join.
+BROADCAST_BYTES = 32_000_000
 
 
 def code_table_sizes(codes: DataFrame) -> dict[str, int]:
-    """Number of coded values per column (one row per column)."""
-    return {r["column"]: r["count"] for r in codes.groupBy("column").count().collect()}
+    """Bytes of the code table of each column (one row per column)."""
+    size = F.sum(F.octet_length("value") + 16).alias("bytes")
+    return {r["column"]: r["bytes"] for r in codes.groupBy("column").agg(size).collect()}
 
 
-def attach_codes(df: DataFrame, codes: DataFrame, column: str, code_col: str,
-                 values: int | None = None) -> DataFrame:
+def attach_codes(df: DataFrame, codes: DataFrame, column: str, code_col: str, size: int) -> DataFrame:
     """Join the frequency code of ``column`` onto ``df``.
 
     A column with a hot value (one company may hold a large share of rows)
     would put all those rows in one task of a shuffle join, so a code table
     of checked, bounded size is broadcast instead; a larger one (near-unique
     values such as addresses, which have no hot value) is shuffle-joined,
-    with adaptive skew-join splitting as the fallback.  ``values`` is the
-    table's known size (see :func:`code_table_sizes`); it is counted when
-    not given.
+    with adaptive skew-join splitting as the fallback.  ``size`` is the table's
+    size in bytes (see :func:`code_table_sizes`).
     """
     table = codes.filter(F.col("column") == column).select(
         F.col("value").alias(column), F.col("code").alias(code_col))
-    if values is None:
-        values = table.limit(BROADCAST_CODES + 1).count()
-    if values <= BROADCAST_CODES:
-        table = F.broadcast(table)
-    return df.join(table, column, "left")
+    return df.join(F.broadcast(table) if size <= BROADCAST_BYTES else table, column, "left")

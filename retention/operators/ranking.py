@@ -44,7 +44,7 @@ _POS = "__pos"
 def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                 rank_col: str = "rank", size_col: str | None = None,
                 num_partitions: int | None = None,
-                window_limit: int = WINDOW_RANK_ROWS) -> DataFrame:
+                window_limit: int = WINDOW_RANK_ROWS, stored: bool = False) -> DataFrame:
     """Add the 1-based position of each row within its group under ``order``.
 
     ``order`` must be a total order within each group (end it with a unique
@@ -53,11 +53,11 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column
     count.  Group keys may be NULL; NULL keys form their own group.
 
     The input is checkpointed first, so it is computed once however many
-    passes follow.  The group sizes are counted (a partial aggregation);
+    passes follow; ``stored`` says that it was read from storage and needn't be.  The group sizes are counted (a partial aggregation);
     when the largest group has at most ``window_limit`` rows a window per
     group ranks them, otherwise the range-partitioned path below does.
     """
-    df = materialize(df)
+    df = df if stored else materialize(df)
     groups = list(group_cols)
     largest = df.groupBy(*groups).count().agg(F.max("count")).collect()[0][0] or 0
     if largest <= window_limit:
@@ -114,8 +114,8 @@ def _rank_by_ranges(df: DataFrame, groups: list[str], order: Sequence[Column], r
 def rank_by_risk(scores: DataFrame, group_cols: Sequence[str] = ("model_name",),
                  score_col: str = "score", id_col: str = "customer_id",
                  rank_col: str = "rank", size_col: str | None = None,
-                 window_limit: int = WINDOW_RANK_ROWS) -> DataFrame:
+                 window_limit: int = WINDOW_RANK_ROWS, stored: bool = False) -> DataFrame:
     """Riskiest first: score descending, ties broken by id ascending."""
     return rank_within(scores, group_cols,
                        [F.col(score_col).desc_nulls_last(), F.col(id_col).asc()],
-                       rank_col=rank_col, size_col=size_col, window_limit=window_limit)
+                       rank_col=rank_col, size_col=size_col, window_limit=window_limit, stored=stored)

@@ -105,7 +105,7 @@ def run_backtest_report(spark: SparkSession, tables_dir: str, output_dir: str,
 
     sweep = write_table(evaluation.threshold_sweep(rows, keep_totals=True),
                         f"{output_dir}/threshold_sweep", mode)
-    tallies = deciles.decile_tallies(rows)
+    tallies = deciles.decile_tallies(rows, stored=True)
     gains = write_table(deciles.gain_lift(tallies), f"{output_dir}/decile_gain", mode)
     cutoffs = evaluation.select_cutoff(sweep)
     at_cut = evaluation.anchor_cutoff_rows(sweep, cutoffs, anchor)

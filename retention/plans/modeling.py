@@ -209,7 +209,7 @@ def run_score_and_target_job(spark: SparkSession, tables_dir: str, model_dir: st
     files.write_predictions(predictions, f"{output_dir}/predictions", mode)
     stored = spark.read.orc(f"{output_dir}/predictions")
     ranked = rank_by_risk(stored.select(F.lit("model").alias("model_name"), "customer_id", "name", "score"),
-                          size_col="n")
+                          size_col="n", stored=True)
     targets = top_fraction(ranked, fraction).select("rank", "customer_id", "name", "score")
     targets.write.mode(mode).parquet(f"{output_dir}/target_list")
     listed = spark.read.parquet(f"{output_dir}/target_list")
