@@ -33,10 +33,12 @@ class ByteEncoder:
     The vocabulary's ids are its merge ranks.  Words are split off at white
     space before bytes merge, so a word with the space before it always gets
     the same ids and is encoded once.  Texts with white space on both sides of
-    a space, or with a special token's text, are encoded whole.
+    a space, or with a special token's text, are encoded whole.  Very long white
+    space is cut out first, as the pattern can't be matched over it.
     """
 
     _joined = re.compile(r"\s (?!\S)|  ")
+    _long = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 
     def __init__(self, vocabulary: str) -> None:
         from tiktoken import Encoding
@@ -54,6 +56,16 @@ class ByteEncoder:
         self.words = WordIds(self._whole, opens)
 
     def _whole(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in self._long.finditer(text):
+            # The last blank belongs to what follows, if that is a word.
+            ends = run.end() == len(text) or (self.special and self.special.match(text, run.end()))
+            until = run.end() if ends else run.end() - 1
+            parts += [self._matched(text[at:run.start()]), np.array(self.encoding._encode_single_piece(text[run.start():until]), "<u4")]
+            at = until
+        return np.concatenate([*parts, self._matched(text[at:])]) if parts else self._matched(text)
+
+    def _matched(self, text: str) -> np.ndarray:
         return np.asarray(self.encoding.encode_to_numpy(text, allowed_special="all"), "<u4")
 
     def encode(self, texts: list[str]) -> list[bytes]:

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from retention.llm import fingerprints, near_dedup
 from retention.llm.exact_dedup import exact_duplicates
 from retention.llm.licenses import scan_licenses
-from retention.llm.main_text import blocks_of, extract_main_text
 from retention.llm.near_dedup import near_duplicates
-from retention.llm.packing import pack_documents
+from retention.llm.packing import ByteEncoder, pack_documents
 from retention.llm.sentencepieces import encode_documents
 from retention.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -65,6 +64,25 @@ def test_packing_keeps_every_token_in_place(spark):
     assert pieces.sequence_id.nunique() == -(-pieces.length.sum() // 1024)
 
 
+@pytest.mark.parametrize("blank", ["\n", " ", "\t ", "\u3000"])
+def test_ids_of_very_long_white_space(blank):
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        encoder = ByteEncoder(file.read())
+    long = blank * (2_000_000 // len(blank))
+    texts = [long, f"a{long}b c", f"{long}<|endoftext|>{long[:5000]}\nb", f"{long[:3000]}é {long[:999]}x{long[:1001]}"]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_no_documents_need_no_sequences(spark):
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        assert pack_documents(table(spark, ODD).limit(0), file.read()).count() == 0
+
+
 def test_exact_duplicates(spark):
     texts = [*ODD, "tab and line ", "a", "A"]
     plain: dict[str, list[int]] = {}
@@ -128,28 +146,6 @@ def test_fingerprints_and_next_rows(spark):
     assert {r.same for r in whole.collect()} == {1.0}
 
 
-PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body><nav><ul><li>Menu</li></ul></nav>
-<div class="ad">Buy</div><article><h1>A &amp;  title</h1><p>One<br>two <b>bold</b>er<p>Three &lt;4&gt;<div class="comments"><div>Nice</div>
-</div><!-- no --></article><footer>&copy; us</footer></body></html>"""
-
-
-def test_main_text(spark):
-    assert blocks_of(PAGE) == ["A & title", "One two bolder", "Three <4>"]
-    shared = "this line of ten words stands on every single page"
-    others = [(i, f"https://plain.example/{i}", f"<body><div>{shared}</div><p>{i} has own text</p></body>") for i in range(3)]
-    pages = spark.createDataFrame([*others, (7, "https://a.example/", PAGE), (8, None, None), (9, "x", "")], "page_id long, url string, html string")
-    found = {r.page_id: r.text for r in extract_main_text(pages).collect()}
-    assert found == {0: "0 has own text", 1: "1 has own text", 2: "2 has own text", 7: "A & title\n\nOne two bolder\n\nThree <4>", 8: "", 9: ""}
-
-
-def test_posts_outside_article_elements_keep_their_text(spark):
-    bodies = ['<div>The post itself</div><article class="comment">Nice</article>',
-              '<div>Another post</div><section id="comments"><article>Nice</article></section>',
-              "<!-- <article> --><div>A third one</div>"]
-    pages = spark.createDataFrame([(i, "https://blog.example/", b) for i, b in enumerate(bodies)], "page_id long, url string, html string")
-    assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {0: "The post itself", 1: "Another post", 2: "A third one"}
-
-
 def test_license_notices(spark):
     texts = ["Some text.\nReleased under the MIT License.", "a license to kill", None, "",
              "x " * 500 + "This work is licensed under the GNU General Public License, version 3. " + "y " * 9 + "Licensed under CC BY-NC 4.0."]
