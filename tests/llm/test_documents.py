@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retention.llm import fingerprints, near_dedup
 from retention.llm.exact_dedup import exact_duplicates
-from retention.llm.licenses import scan_licenses
+from retention.llm.licenses import TEMPLATES, scan_licenses
 from retention.llm.near_dedup import near_duplicates
 from retention.llm.packing import ByteEncoder, pack_documents
 from retention.llm.sentencepieces import encode_documents
@@ -153,6 +153,33 @@ def test_license_notices(spark):
     assert found == {0: [("MIT", 2)], 1: [], 2: [], 3: [], 4: [("GPL-3.0", 500), ("CC-BY-NC-4.0", 521)]}
 
 
+def test_kindred_licenses_are_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the {} as published by the Free "
+           "Software Foundation, either version {} of the License, or (at your option) any later version.")
+    bsd = next(t.text for t in TEMPLATES if t.license == "BSD-3-Clause" and len(t.text) > 300)
+    cases = {
+        "Licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "Released under the GNU Lesser General Public License, version 3": ["LGPL-3.0"],
+        "Distributed under the GNU Affero General Public License version 3": ["AGPL-3.0"],
+        "Licensed under the GNU General Public License, version 1.": [],
+        gnu.format("GNU General Public License", 2): ["GPL-2.0"],
+        gnu.format("GNU General Public License", 3): ["GPL-3.0"],
+        gnu.format("GNU General Public License", 1): [],
+        gnu.format("GNU Lesser General Public License", 3): ["LGPL-3.0"],
+        gnu.format("GNU Affero General Public License", 3): ["AGPL-3.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY-NC-ND 4.0": ["CC-BY-NC-ND-4.0"],
+        bsd.replace("the copyright holder", "Example Works"): ["BSD-3-Clause"],
+        bsd[:bsd.index(" 3. ")]: ["BSD-2-Clause"],
+        "Not released under the MIT License": [],
+        "This work isn't licensed under the MIT License": [],
+        "This project is not licensed under the GNU General Public License, version 3.": [],
+    }
+    found = {r.doc_id: [n.license for n in r.notices] for r in scan_licenses(table(spark, list(cases))).collect()}
+    assert found == dict(enumerate(cases.values()))
+    assert scan_licenses(table(spark, []).limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("share", [0.0, 0.3])
 def test_toxicity_on_held_out_texts(spark, share):
     draw = random.Random(4)
