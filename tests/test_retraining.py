@@ -53,7 +53,21 @@ def test_constant_feature_gives_no_reason(spark):
 
 
 def test_training_partitions_follow_the_rows():
-    assert [models.training_partitions(n) for n in (0, 1000, 4_000_000, 4_000_001, 10**9)] == [16, 16, 16, 17, 4000]
+    assert [models.training_partitions(n) for n in (0, 1000, 16_000_000, 16_000_001, 10**9)] == [16, 16, 16, 17, 1000]
+
+
+def test_training_deals_its_rows_out_once(spark):
+    """Training reads the rows once to count them and once to deal them out."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(200).selectExpr("id AS customer_id", *[f"double(id % {i + 5}) AS {name}" for i, name in enumerate(FEATURES)], "int(id % 2) AS churn")
+    models.fit_churn_model(rows.mapInArrow(counted, rows.schema), models.forest_classifier(num_trees=2, max_depth=2))
+    assert read.value == 400
 
 
 def test_later_outcomes_never_reach_the_models(spark):
