@@ -110,6 +110,40 @@ def test_grid_search_laws(spark):
     assert result.mean_aucs[best] == max(result.mean_aucs)
 
 
+def test_smaller_forests_are_read_off_a_large_one(spark, clean):
+    """A forest cut at its own size scores as before; a tree that learns from all
+    rows and features has no chance in it, so cut at a depth it equals the tree
+    fitted with that depth."""
+    rows = models.training_frame(clean).checkpoint()
+
+    def fitted(trees, depth, subset="all"):
+        classifier = models.forest_classifier(trees, depth, min_instances_per_node=1)
+        return models.churn_pipeline(classifier.setFeatureSubsetStrategy(subset).setLeafCol("leaves")).fit(rows)
+
+    def agree(model, sizes, expected):
+        found = tuning.smaller_forests(model, rows, sizes).toPandas()
+        for i, one in enumerate(expected):
+            scores = models.score_customers(one, rows).toPandas().score
+            assert sorted(found[found["size"] == i].score) == pytest.approx(sorted(scores), abs=1e-12)
+
+    forest, tree = fitted(4, 6, "sqrt"), fitted(1, 9)
+    agree(forest, [(4, 6)], [forest])
+    agree(tree, [(1, 2), (1, 6), (1, 9), (1, 12)], [fitted(1, 2), fitted(1, 6), tree, tree])
+
+
+def test_grid_points_of_other_depth_or_size_share_a_fit(spark, clean, monkeypatch):
+    from pyspark.sql import Row
+
+    fits = []
+    monkeypatch.setattr(tuning, "churn_pipeline", lambda classifier: fits.append(classifier) or models.churn_pipeline(classifier))
+    grid = [Row(grid_id=10 * trees + depth, estimator=tuning.FOREST, num_trees=trees, max_depth=depth) for trees in (2, 5) for depth in (2, 6)]
+    result = tuning.search_grid(clean, grid, tuning.FOREST)
+    assert len(fits) == tuning.NUM_FOLDS and result.grid_ids == [22, 26, 52, 56]
+    assert all(0.6 < auc < 1 for auc in result.mean_aucs) and len(set(result.mean_aucs)) == 4
+    best = result.model.stages[-1]
+    assert 10 * best.getNumTrees + best.getMaxDepth() == result.grid_ids[result.best_index]
+
+
 def test_grid_columns_map_to_estimator_parameters(spark):
     from pyspark.sql import Row
 
