@@ -66,3 +66,11 @@ def test_odd_rows(spark, monkeypatch):
     none = quality.fit_quality(documents, labels.limit(0))
     assert {r.score for r in quality.score_quality(documents, none).collect()} == {0.5}
     assert quality.score_quality(documents.limit(0), none).collect() == []
+
+
+def test_equal_texts_score_the_same_in_any_company():
+    draw = np.random.default_rng(1)
+    network = quality._start(draw)
+    network["weights"] = draw.normal(size=network["weights"].shape).astype(np.float32)
+    scores = [quality.score_texts(pa.array(["", "good text"] * n), network, digits=4) for n in range(1, 60)]
+    assert len(set(np.concatenate(scores))) == 2
