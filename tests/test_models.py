@@ -144,6 +144,23 @@ def test_grid_points_of_other_depth_or_size_share_a_fit(spark, clean, monkeypatc
     assert 10 * best.getNumTrees + best.getMaxDepth() == result.grid_ids[result.best_index]
 
 
+def test_forests_of_the_search_learn_from_few_ordered_partitions(spark, clean, monkeypatch):
+    from pyspark.ml import Pipeline
+    from pyspark.sql import Row
+
+    learned = []
+
+    class Watched(Pipeline):
+        def fit(self, rows):
+            learned.append(rows.select("num_sites").rdd.glom().map(lambda part: [r.num_sites for r in part]).collect())
+            return super().fit(rows)
+
+    monkeypatch.setattr(tuning, "churn_pipeline", lambda classifier: Watched(stages=models.churn_pipeline(classifier).getStages()))
+    tuning.search_grid(clean, [Row(grid_id=1, estimator=tuning.FOREST, num_trees=2, max_depth=2)], tuning.FOREST)
+    assert [len(parts) for parts in learned] == [tuning.FIT_PARTITIONS] * tuning.NUM_FOLDS == [2] * 3
+    assert all(part == sorted(part) for parts in learned for part in parts)
+
+
 def test_grid_columns_map_to_estimator_parameters(spark):
     from pyspark.sql import Row
 
