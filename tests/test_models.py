@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -181,6 +182,23 @@ def test_production_forest_ranks_new_customers(spark):
     assert _auc(scored) >= 0.82
 
 
+def test_both_grids_are_searched_at_the_same_time(spark, monkeypatch, scratch_dir):
+    from retention.plans import modeling
+
+    class Met(Exception):
+        pass
+
+    both = threading.Barrier(2, timeout=30)
+
+    def search(*_):
+        both.wait()
+        raise Met
+
+    monkeypatch.setattr(tuning, "search_grid", search)
+    with pytest.raises(Met):
+        modeling.run_model_selection(spark, data_dir("sf0.001"), os.path.join(scratch_dir, "met"))
+
+
 def test_model_selection_publishes_consistent_results(spark):
     from retention.plans import modeling
 
